@@ -21,7 +21,7 @@ FALSY_JSON = ["null", "false", '""', "[]", "{}"]
 
 def field(v: Column, key: str) -> Column:
     """The VARIANT value under ``key``; SQL NULL when the key is missing."""
-    return F.try_variant_get(v, f"$.{key}")
+    return F.try_variant_get(v, f"$.{key}", "variant")
 
 
 def json_type(v: Column) -> Column:
