@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from postmart.functions.dates import lake_time_text
 from postmart.operators.topk import top_k_per_group
+from postmart.session import ship_package
 from postmart.sources.images import list_images
 from postmart.tables import BOX_SCHEMA, FEED_POSTS, IMAGE_FILES, read_table
 
@@ -109,18 +110,20 @@ DetectorFactory = Callable[[], Callable[[list[bytes]], list[list[dict]]]]
 def detect_objects(images: DataFrame, factory: DetectorFactory, batch_rows: int = 64) -> DataFrame:
     """Run a detector over (image_path, content) rows; one output row per image.
 
-    The detector is built once per Python worker and fed Arrow batches of at most
-    ``batch_rows`` images.  An image with no box gives an empty list.  A detector
-    error fails the job, so a partial run is never landed.
+    The detector is built once per task and fed at most ``batch_rows`` images at a
+    time, cut from the Arrow batches.  An image with no box gives an empty list.
+    A detector error fails the job, so a partial run is never landed.
     """
-    spark = images.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+
+    ship_package(images.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         detector = factory()
         for batch in batches:
-            found = detector([bytes(b) if b is not None else b"" for b in batch["content"]])
-            yield pd.DataFrame({"image_path": batch["image_path"], "boxes": found})
+            for lo in range(0, len(batch), batch_rows):
+                part = batch.iloc[lo:lo + batch_rows]
+                found = detector([bytes(b) if b is not None else b"" for b in part["content"]])
+                yield pd.DataFrame({"image_path": part["image_path"].to_numpy(), "boxes": found})
 
     schema = f"image_path string, boxes {BOX_SCHEMA.simpleString()}"
     return images.select("image_path", "content").mapInPandas(run, schema)
