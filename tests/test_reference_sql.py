@@ -1,0 +1,102 @@
+"""Every query with reference SQL matches DuckDB over the same tables.
+
+Run on the smallest scale and on the copy with nulls, repeated rows and keys.
+"""
+
+import os
+
+import pytest
+
+from tests.helpers import assert_same, duck
+from postmart.plans import approx, detections, loads, marts, media, posts, quality, refresh, reports, snapshots, staging
+from postmart.streaming import aggregates
+
+PAIRS = [
+    (staging.run_stg_telegram_messages, staging.STG_TELEGRAM_MESSAGES_SQL),
+    (staging.run_stg_detected_objects, staging.STG_DETECTED_OBJECTS_SQL),
+    (staging.run_stg_cleaned_messages, staging.STG_CLEANED_MESSAGES_SQL),
+    (marts.run_dim_dates, marts.DIM_DATES_SQL),
+    (marts.run_fct_messages, marts.FCT_MESSAGES_SQL),
+    (marts.run_fct_channel_engagement, marts.FCT_CHANNEL_ENGAGEMENT_SQL),
+    (marts.run_fct_image_enrichment, marts.FCT_IMAGE_ENRICHMENT_SQL),
+    (reports.run_channel_summary, reports.CHANNEL_SUMMARY_SQL),
+    (reports.run_channel_daily_metrics, reports.CHANNEL_DAILY_METRICS_SQL),
+    (reports.run_all_channel_timelines, reports.ALL_CHANNEL_TIMELINES_SQL),
+    (reports.run_vision_summary, reports.VISION_SUMMARY_SQL),
+    (reports.run_classification_distribution, reports.CLASSIFICATION_DISTRIBUTION_SQL),
+    (quality.run_not_null_violations, quality.NOT_NULL_VIOLATIONS_SQL),
+    (quality.run_engagement_quality_checks, quality.ENGAGEMENT_QUALITY_CHECKS_SQL),
+    (loads.run_ingest_chat_export, loads.INGEST_CHAT_EXPORT_SQL),
+    (loads.run_export_parse_report, loads.EXPORT_PARSE_REPORT_SQL),
+    (loads.run_load_row_counts, loads.LOAD_ROW_COUNTS_SQL),
+    (loads.run_load_lake_snapshots, loads.LOAD_LAKE_SNAPSHOTS_SQL),
+    (loads.run_lake_file_errors, loads.LAKE_FILE_ERRORS_SQL),
+    (loads.run_lake_landing_rows, loads.LAKE_LANDING_ROWS_SQL),
+    (loads.run_feed_to_raw_messages, loads.FEED_TO_RAW_MESSAGES_SQL),
+    (loads.run_union_message_sources, loads.UNION_MESSAGE_SOURCES_SQL),
+    (snapshots.run_dedupe_latest_snapshot, snapshots.DEDUPE_LATEST_SNAPSHOT_SQL),
+    (snapshots.run_duplicate_load_report, snapshots.DUPLICATE_LOAD_REPORT_SQL),
+    (snapshots.run_merge_latest_posts, snapshots.MERGE_LATEST_POSTS_SQL),
+    (snapshots.run_view_growth_across_snapshots, snapshots.VIEW_GROWTH_ACROSS_SNAPSHOTS_SQL),
+    (snapshots.run_post_first_seen_latency, snapshots.POST_FIRST_SEEN_LATENCY_SQL),
+    (posts.run_top_posts_by_views, posts.TOP_POSTS_BY_VIEWS_SQL),
+    (posts.run_media_engagement_lift, posts.MEDIA_ENGAGEMENT_LIFT_SQL),
+    (posts.run_hourly_posting_profile, posts.HOURLY_POSTING_PROFILE_SQL),
+    (posts.run_monthly_channel_trend, posts.MONTHLY_CHANNEL_TREND_SQL),
+    (posts.run_channel_activity_gaps, posts.CHANNEL_ACTIVITY_GAPS_SQL),
+    (posts.run_text_length_buckets, posts.TEXT_LENGTH_BUCKETS_SQL),
+    (posts.run_script_mix_per_channel, posts.SCRIPT_MIX_PER_CHANNEL_SQL),
+    (posts.run_top_words_per_channel, posts.TOP_WORDS_PER_CHANNEL_SQL),
+    (posts.run_channel_forward_rate, posts.CHANNEL_FORWARD_RATE_SQL),
+    (posts.run_new_channels_by_month, posts.NEW_CHANNELS_BY_MONTH_SQL),
+    (posts.run_channel_post_averages, posts.CHANNEL_POST_AVERAGES_SQL),
+    (posts.run_cross_channel_duplicate_text, posts.CROSS_CHANNEL_DUPLICATE_TEXT_SQL),
+    (approx.run_approx_view_quantiles, approx.APPROX_VIEW_QUANTILES_SQL),
+    (approx.run_approx_top_words, approx.APPROX_TOP_WORDS_SQL),
+    (approx.run_approx_confidence_quantiles, approx.APPROX_CONFIDENCE_QUANTILES_SQL),
+    (detections.run_explode_detections, detections.EXPLODE_DETECTIONS_SQL),
+    (detections.run_exact_image_enrichment, detections.EXACT_IMAGE_ENRICHMENT_SQL),
+    (detections.run_orphan_images, detections.ORPHAN_IMAGES_SQL),
+    (detections.run_unmatched_detections, detections.UNMATCHED_DETECTIONS_SQL),
+    (detections.run_media_posts_without_detections, detections.MEDIA_POSTS_WITHOUT_DETECTIONS_SQL),
+    (detections.run_detection_class_by_channel, detections.DETECTION_CLASS_BY_CHANNEL_SQL),
+    (detections.run_detections_per_post, detections.DETECTIONS_PER_POST_SQL),
+    (detections.run_confidence_histogram, detections.CONFIDENCE_HISTOGRAM_SQL),
+    (detections.run_image_detection_counts, detections.IMAGE_DETECTION_COUNTS_SQL),
+    (detections.run_box_geometry_stats, detections.BOX_GEOMETRY_STATS_SQL),
+    (detections.run_invalid_box_coordinates, detections.INVALID_BOX_COORDINATES_SQL),
+    (detections.run_class_cooccurrence, detections.CLASS_COOCCURRENCE_SQL),
+    (detections.run_detection_rerun_duplicates, detections.DETECTION_RERUN_DUPLICATES_SQL),
+    (media.run_latest_posts_per_channel, media.LATEST_POSTS_PER_CHANNEL_SQL),
+    (media.run_scrape_feed_to_lake, media.SCRAPE_FEED_TO_LAKE_SQL),
+    (media.run_store_channel_media, media.STORE_CHANNEL_MEDIA_SQL),
+    (media.run_list_channel_images, media.LIST_CHANNEL_IMAGES_SQL),
+    (refresh.run_refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
+    (aggregates.run_streaming_channel_engagement, aggregates.STREAMING_CHANNEL_ENGAGEMENT_SQL),
+]
+
+_CONS = {}
+
+
+def _con(folder):
+    if folder not in _CONS:
+        _CONS[folder] = duck(folder)
+    return _CONS[folder]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("fn,sql", PAIRS, ids=[fn.__name__.removeprefix("run_") for fn, _ in PAIRS])
+def test_matches_reference_sql(spark, data_root, folder, fn, sql):
+    tables = os.path.join(data_root, folder)
+    assert_same(fn(spark, tables), _con(tables), sql)
+
+
+def test_approx_distinct_within_bound(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    got = {r.channel_name: r.est_distinct_posts for r in approx.run_approx_distinct_posts_per_channel(spark, tables).collect()}
+    exact = dict(_con(tables).execute(
+        "SELECT channel_name, count(DISTINCT message_id) FROM raw_messages WHERE channel_name IS NOT NULL GROUP BY 1"
+    ).fetchall())
+    assert set(got) == set(exact)
+    for name, n in exact.items():
+        assert abs(got[name] - n) <= 0.05 * n
