@@ -206,7 +206,7 @@ def append_detections(output: DataFrame, class_names: DataFrame, existing: DataF
     """
     rows = explode_detections(output, class_names)
     start = existing.select(F.coalesce(F.max("detection_id"), F.lit(0)).cast("long") + 1).scalar()
-    numbered = with_sequence_id(rows, [F.col("image_path").asc_nulls_last(), F.col("box_index")], "detection_id", start)
+    numbered = with_sequence_id(rows, ["image_path", "box_index"], "detection_id", start)
     return numbered.select(*DETECTION_COLUMNS)
 
 
@@ -344,21 +344,41 @@ def image_detection_counts(detections: DataFrame) -> DataFrame:
 
 
 def box_geometry_stats(detections: DataFrame) -> DataFrame:
-    b = boxes.parse_box(F.col("box_coordinates"))
-    shaped = detections.select("object_class", b.alias("b")).where(
-        F.col("b").isNotNull() & (F.col("b")[2] > F.col("b")[0]) & (F.col("b")[3] > F.col("b")[1])
-    )
-    w = F.col("b")[2] - F.col("b")[0]
-    h = F.col("b")[3] - F.col("b")[1]
-    return shaped.groupBy("object_class").agg(
-        F.count(F.lit(1)).alias("boxes"), F.avg(w * h).alias("avg_area"), F.avg(w / h).alias("avg_aspect")
+    """Per class: well-formed boxes, their mean area and width-to-height ratio.
+
+    Boxes are parsed once in a projection; the aggregates take only well-formed
+    boxes through conditional expressions.  A row filter on the parsed box would
+    be pushed down and re-parse the text once per reference.
+    """
+    parsed = detections.select("object_class", boxes.parse_box(F.col("box_coordinates")).alias("b"))
+    x1, y1, x2, y2 = (F.get(F.col("b"), F.lit(i)) for i in range(4))
+    ok = F.col("b").isNotNull() & (x2 > x1) & (y2 > y1)
+    w = x2 - x1
+    h = y2 - y1
+    return (
+        parsed.groupBy("object_class")
+        .agg(
+            F.count_if(ok).alias("boxes"),
+            F.avg(F.when(ok, w * h)).alias("avg_area"),
+            F.avg(F.when(ok, w / h)).alias("avg_aspect"),
+        )
+        .where(F.col("boxes") > 0)
     )
 
 
 def invalid_box_coordinates(detections: DataFrame) -> DataFrame:
-    return detections.select(
-        "detection_id", "box_coordinates", boxes.box_problem(F.col("box_coordinates")).alias("problem")
-    ).where(F.col("problem").isNotNull())
+    """Detections whose box text does not parse or describes no proper box.
+
+    The box is parsed once in a projection and the problem emitted through a
+    generator, which drops valid rows without a filter on the parsed box.
+    """
+    parsed = detections.select(
+        "detection_id", "box_coordinates", boxes.parse_box(F.col("box_coordinates")).alias("b")
+    )
+    problem = boxes.problem_of_parsed(F.col("b"))
+    return parsed.select(
+        "detection_id", "box_coordinates", F.explode(F.array_compact(F.array(problem))).alias("problem")
+    )
 
 
 def class_cooccurrence(detections: DataFrame) -> DataFrame:

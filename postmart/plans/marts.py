@@ -76,7 +76,7 @@ def dim_channels(stg_messages: DataFrame, as_of: dt.datetime | None = None) -> D
     ``date_added`` is ``as_of`` when given, else the run's start time.
     """
     names = stg_messages.select("channel_name").distinct()
-    keyed = with_sequence_id(names, [F.col("channel_name").asc_nulls_last()], "channel_key")
+    keyed = with_sequence_id(names, ["channel_name"], "channel_key")
     stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
     return keyed.select("channel_key", "channel_name", stamp.alias("date_added"))
 

@@ -71,7 +71,7 @@ def test_replicate_rows(spark, parts):
 def test_sequence_ids_dense_and_stable(spark, parts):
     names = ["b", "Z", None, "a", "DawaLink", "DawaLink ", "dawalink"]
     df = spark.createDataFrame([(n,) for n in names], "channel_name string").repartition(parts)
-    keyed = with_sequence_id(df, [F.col("channel_name").asc_nulls_last()], "k", num_partitions=parts)
+    keyed = with_sequence_id(df, ["channel_name"], "k", num_partitions=parts)
     got = {r.channel_name: r.k for r in keyed.collect()}
     assert got == {"DawaLink": 1, "DawaLink ": 2, "Z": 3, "a": 4, "b": 5, "dawalink": 6, None: 7}
 
@@ -112,3 +112,14 @@ def test_exact_link_by_folder_and_id(spark):
     facts = spark.createDataFrame([("a", 7), ("a", 7), ("b", 7), ("vol2", 7)], "channel_name string, message_id bigint")
     got = sorted((r.detection_id, r.channel_name) for r in detections.exact_image_enrichment(dets, facts).collect())
     assert got == [(1, "a"), (1, "a"), (2, "b"), (3, "vol2")]
+
+
+def test_sequence_ids_without_exchange_reuse(spark):
+    df = spark.createDataFrame([(f"c{i:03d}", i) for i in range(50)], "name string, v int").repartition(5)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        spark.conf.set("spark.sql.exchange.reuse", "false")
+        got = sorted((r.seq, r.name) for r in with_sequence_id(df, ["name"], "seq", start=101, num_partitions=4).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert got == [(101 + i, f"c{i:03d}") for i in range(50)]
