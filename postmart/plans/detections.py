@@ -25,6 +25,7 @@ from postmart.tables import (
     IMAGE_FILES,
     RAW_MESSAGES,
     read_table,
+    spread_small_scan,
 )
 
 # DuckDB spelling of the detection path parts.
@@ -215,7 +216,7 @@ def append_detections(output: DataFrame, class_names: DataFrame, existing: DataF
 
 def _refs(detections: DataFrame) -> DataFrame:
     folder, stem, ref_id = paths.detection_post_ref(F.col("image_path"))
-    return detections.withColumns({"folder": folder, "stem": stem, "ref_id": ref_id})
+    return spread_small_scan(detections).withColumns({"folder": folder, "stem": stem, "ref_id": ref_id})
 
 
 def post_keys(raw: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postmart.functions import dates, rounding, text
+from postmart.operators.keys import with_sequence_id
 from postmart.operators.topk import top_k_per_group
 from postmart.plans.marts import Warehouse
 from postmart.plans.staging import CLEANED_MESSAGES_CTE
+from postmart.tables import spread_small_scan
 
 _FACTS = "WITH" + CLEANED_MESSAGES_CTE + ",\nfacts AS (SELECT * FROM cleaned WHERE channel_name IS NOT NULL)\n"
 _WS = r"'[ \t\n\x0B\f\r]+'"
@@ -229,7 +231,7 @@ def script_mix_per_channel(facts: DataFrame) -> DataFrame:
 
 def word_counts(facts: DataFrame, by: list[str]) -> DataFrame:
     """Occurrences of each whitespace-separated word, per ``by`` group."""
-    exploded = facts.select(*by, F.explode(text.words("message_text")).alias("word"))
+    exploded = spread_small_scan(facts).select(*by, F.explode(text.words("message_text")).alias("word"))
     return exploded.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -241,7 +243,13 @@ def top_words_per_channel(facts: DataFrame, k: int = 20) -> DataFrame:
 
 
 def channel_forward_rate(facts: DataFrame) -> DataFrame:
-    """Forwards per view per channel, ranked (1 = highest rate, ties share a rank)."""
+    """Forwards per view per channel, ranked (1 = highest rate, ties share a rank).
+
+    The ranking runs without a global window: rated channels are numbered by
+    (rate descending, name) with the distributed numbering, and a channel's rank is
+    the smallest number among channels with the same rate, which is one more than
+    the number of channels with a higher rate.
+    """
     g = facts.groupBy("channel_name").agg(
         F.sum("views").alias("total_views"), F.sum("forwards").alias("total_forwards")
     )
@@ -249,9 +257,15 @@ def channel_forward_rate(facts: DataFrame) -> DataFrame:
         "forward_rate",
         F.when(F.col("total_views") != 0, F.col("total_forwards").cast("double") / F.col("total_views")),
     )
-    # One row per channel: the ranking window sees only the per-channel aggregate.
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("forward_rate")))
-    return g.withColumn("rate_rank", F.when(F.col("forward_rate").isNotNull(), rank).cast("int"))
+    rated = g.where(F.col("forward_rate").isNotNull()).select(
+        "channel_name", (-F.col("forward_rate")).alias("__neg_rate")
+    )
+    numbered = with_sequence_id(rated, ["__neg_rate", "channel_name"], "__pos")
+    ranks = numbered.groupBy("__neg_rate").agg(F.min("__pos").cast("int").alias("rate_rank"))
+    ranked = numbered.join(ranks, "__neg_rate").select("channel_name", "rate_rank")
+    return g.join(ranked, "channel_name", "left").select(
+        "channel_name", "total_views", "total_forwards", "forward_rate", "rate_rank"
+    )
 
 
 def new_channels_by_month(raw: DataFrame) -> DataFrame:

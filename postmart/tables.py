@@ -73,13 +73,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Use every core when a table arrives in fewer scan partitions than there are cores.
+    """Use every core for heavy per-row work when the rows arrive in too few partitions.
 
     A small table stored as one Parquet row group is a single task however much
-    per-row work follows (JSON parsing, regular expressions).  Such a scan is
-    spread round-robin; filters and column pruning still reach the scan.  A large
-    table already has at least one partition per core and is left untouched, so
-    this never adds a shuffle at scale.
+    per-row work follows (splitting captions, parsing paths).  Such input is
+    spread round-robin before that work; filters and column pruning still reach
+    the scan.  A large table already has at least one partition per core and is
+    left untouched, so this never adds a shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
@@ -89,4 +89,4 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landing table from a tables folder."""
-    return spread_small_scan(spark.read.parquet(table_path(tables_dir, name)))
+    return spark.read.parquet(table_path(tables_dir, name))

@@ -89,3 +89,29 @@ def test_detector_job_runs_per_partition(spark, parts):
     assert len(got) == 10
     assert got[0] == ("c/0.jpg", "person", "[0.0, 0.0, 2.0, 1.0]")
     assert {g[1] for g in got} == {"person", "bottle"}
+
+
+def test_lake_snapshot_round_trip_and_same_day_rerun(spark):
+    import datetime as dt
+
+    from postmart.sinks.files import read_lake_snapshots, write_lake_snapshots
+
+    feed = spark.createDataFrame(
+        [("c", i, dt.datetime(2026, 12, 1, 10, tzinfo=dt.timezone.utc), "ሰላም" if i % 2 else None, i, None, None)
+         for i in range(1, 8)]
+        + [("d", 1, dt.datetime(2026, 12, 2, 10, tzinfo=dt.timezone.utc), "x", 1, 1, b"\x01")],
+        "channel_name string, id bigint, date timestamp, text string, views int, forwards int, photo binary",
+    )
+    root = tempfile.mkdtemp(prefix="lake-") + "/telegram_messages"
+    day = dt.date(2026, 12, 31)
+    write_lake_snapshots(media.scrape_feed_to_lake(feed, day, n=5), root)
+    back = read_lake_snapshots(spark, root)
+    assert back.count() == 6
+    assert sorted(r.message_id for r in back.where("channel_name = 'c'").collect()) == [3, 4, 5, 6, 7]
+    raw_text = "".join(open(os.path.join(dp, f), encoding="utf-8").read()
+                       for dp, _, fs in os.walk(root) for f in fs if f.endswith(".json"))
+    assert "ሰላም" in raw_text
+    # A rerun that day for channel c only replaces c's snapshot and keeps d's.
+    write_lake_snapshots(media.scrape_feed_to_lake(feed.where("channel_name = 'c'"), day, n=2), root)
+    back = read_lake_snapshots(spark, root)
+    assert sorted((r.channel_name, r.message_id) for r in back.collect()) == [("c", 6), ("c", 7), ("d", 1)]
