@@ -295,15 +295,24 @@ def channel_post_averages(raw: DataFrame) -> DataFrame:
 def cross_channel_duplicate_text(facts: DataFrame) -> DataFrame:
     """Captions used verbatim in two or more channels.
 
-    Counted per (text, channel) first, so repeated posts of one caption combine on
-    the map side before the texts are shuffled.
+    Captions are counted through their SHA-256 digest, per (digest, channel) first
+    so repeated posts combine on the map side; the shuffles carry 32-byte digests,
+    not captions.  Only for the digests that qualify is one caption text fetched
+    back.
     """
-    per_channel = facts.groupBy("message_text", "channel_name").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_channel.groupBy("message_text")
+    digested = facts.withColumn("text_digest", F.sha2(F.col("message_text"), 256))
+    per_channel = digested.groupBy("text_digest", "channel_name").agg(F.count(F.lit(1)).alias("n"))
+    shared = (
+        per_channel.groupBy("text_digest")
         .agg(F.count(F.lit(1)).alias("channels"), F.sum("n").alias("posts"))
         .where(F.col("channels") >= 2)
     )
+    texts = (
+        digested.join(shared.select("text_digest"), "text_digest", "left_semi")
+        .groupBy("text_digest")
+        .agg(F.any_value("message_text").alias("message_text"))
+    )
+    return shared.join(texts, "text_digest").select("message_text", "channels", "posts")
 
 
 # ---------------------------------------------------------------------------

@@ -146,14 +146,19 @@ def export_report_json(
         F.to_json(F.struct(F.collect_list(F.struct(*summary.columns)).alias("data"))).alias("document")
     ).select(F.lit("summary").alias("report"), F.lit(None).cast("string").alias("channel_name"), "document")
 
-    daily_doc = timelines.groupBy("channel_name").agg(
+    per_channel = timelines.groupBy("channel_name").agg(
         F.sort_array(
             F.collect_list(F.struct("full_date", "total_messages", "total_views", "total_forwards")), asc=False
         ).alias("timeline")
-    ).select(
+    )
+    # Every summarized channel gets a document; one without dated posts has an empty timeline.
+    empty = F.array().cast(per_channel.schema["timeline"].dataType)
+    daily_doc = summary.select("channel_name").join(per_channel, "channel_name", "left").select(
         F.lit("daily").alias("report"),
         "channel_name",
-        F.to_json(F.struct(F.col("channel_name").alias("channel"), "timeline")).alias("document"),
+        F.to_json(
+            F.struct(F.col("channel_name").alias("channel"), F.coalesce("timeline", empty).alias("timeline"))
+        ).alias("document"),
     )
 
     def ranked(df: DataFrame, count_col: str) -> DataFrame:
@@ -161,19 +166,15 @@ def export_report_json(
         items = F.struct(*[F.col(c) for c in df.columns])
         return df.select(F.struct((-F.col(count_col)).alias("k"), items.alias("row")).alias("e"))
 
-    def ordered_rows(df: DataFrame, count_col: str) -> F.Column:
-        return F.transform(F.sort_array(F.collect_list("e")), lambda e: e["row"])
+    ordered_rows = F.transform(F.sort_array(F.collect_list("e")), lambda e: e["row"])
 
     vision_doc = ranked(vision, "total_detected").agg(
-        F.to_json(F.struct(ordered_rows(vision, "total_detected").alias("vision_insights"))).alias("document")
+        F.to_json(F.struct(ordered_rows.alias("vision_insights"))).alias("document")
     ).select(F.lit("vision").alias("report"), F.lit(None).cast("string").alias("channel_name"), "document")
 
     class_doc = ranked(classification, "item_count").agg(
         F.to_json(
-            F.struct(
-                F.lit("success").alias("status"),
-                ordered_rows(classification, "item_count").alias("classification_matrix"),
-            )
+            F.struct(F.lit("success").alias("status"), ordered_rows.alias("classification_matrix"))
         ).alias("document")
     ).select(F.lit("classification").alias("report"), F.lit(None).cast("string").alias("channel_name"), "document")
 
@@ -209,7 +210,5 @@ def run_export_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     summary = channel_summary(w.fct_messages, w.dim_channels)
     timelines = all_channel_timelines(w.fct_messages, w.dim_channels, w.dim_dates)
-    # Only channels of the summary get a timeline document.
-    timelines = timelines.join(summary.select("channel_name"), "channel_name", "left_semi")
     vision = vision_summary(w.image_enrichment_weighted)
     return export_report_json(summary, timelines, vision, classification_distribution(w.image_enrichment_weighted))

@@ -104,9 +104,13 @@ def duplicate_load_report(raw: DataFrame) -> DataFrame:
     """Per post landed two or more times: copies, exact repeats and the views range.
 
     Identical rows are counted in a first grouping on all seven columns (NULLs
-    group together), so exact repeats collapse on the map side.
+    group together, the caption by its digest), so exact repeats collapse on the
+    map side.
     """
-    distinct_rows = _keyed(raw).groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # Rows are compared through a SHA-256 digest of the caption, so the grouping
+    # shuffles 32 bytes per row instead of captions of up to 20,000 characters.
+    row_key = [c for c in MESSAGE_COLUMNS if c != "message_text"] + [F.sha2(F.col("message_text"), 256).alias("text_digest")]
+    distinct_rows = _keyed(raw).groupBy(*row_key).agg(F.count(F.lit(1)).alias("n"))
     return (
         distinct_rows.groupBy(*KEY)
         .agg(
