@@ -117,3 +117,29 @@ def test_streaming_enrichment_equals_batch(spark, data_root):
     want = fct_image_enrichment(dets, facts)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_lake_ingest_from_a_folder_of_files(spark):
+    from postmart.sources.files import stream_text_files
+
+    root = tempfile.mkdtemp(prefix="lake-files-")
+    lake_root = f"{root}/telegram_messages"
+
+    def snapshot(day, channel, ids):
+        os.makedirs(f"{lake_root}/{day}", exist_ok=True)
+        records = [{"message_id": i, "channel_name": channel, "message_date": f"{day} 08:00:00+00:00",
+                    "message_text": "ሰላም", "views": i, "forwards": 0, "has_media": False} for i in ids]
+        with open(f"{lake_root}/{day}/{channel}.json", "w", encoding="utf-8") as fh:
+            json.dump(records, fh, indent=4, ensure_ascii=False)
+
+    snapshot("2026-01-01", "c", [1, 2])
+    with open(f"{lake_root}/2026-01-01/c_notes.txt", "w") as fh:
+        fh.write("scrape finished")
+    files = stream_text_files(spark, lake_root, glob="*.json")
+    ingest.start_lake_ingest(files, f"{root}/out", f"{root}/bad", f"{root}/ckpt").awaitTermination()
+    snapshot("2026-01-02", "c", [2, 3])
+    files = stream_text_files(spark, lake_root, glob="*.json")
+    ingest.start_lake_ingest(files, f"{root}/out", f"{root}/bad", f"{root}/ckpt").awaitTermination()
+    rows = ingest.read_landing(spark, f"{root}/out").collect()
+    assert sorted(r.message_id for r in rows) == [1, 2, 2, 3]
+    assert {r.message_text for r in rows} == {"ሰላም"}
