@@ -113,6 +113,32 @@ FROM linked l LEFT JOIN top t ON t.folder = l.folder AND t.ref_id = l.ref_id AND
 GROUP BY 1, 2
 """
 
+MEDIA_PIPELINE_COVERAGE_SQL = "WITH" + _DET_REF_CTE + r""",
+media AS (
+    SELECT DISTINCT channel_name, message_id FROM raw_messages
+    WHERE has_media = 1 AND channel_name IS NOT NULL AND message_id IS NOT NULL
+),
+files AS (
+    SELECT CASE WHEN contains(image_path, '/') THEN regexp_extract(image_path, '^(.*)/[^/]*$', 1) END AS folder,
+           regexp_extract(image_path, '([^/]*)$', 1) AS file
+    FROM image_files
+),
+stored AS (
+    SELECT DISTINCT folder, TRY_CAST(stem AS BIGINT) AS ref_id FROM (
+        SELECT folder, CASE WHEN contains(file, '.') THEN regexp_extract(file, '^(.*)\.[^.]*$', 1) ELSE file END AS stem FROM files
+    ) WHERE regexp_full_match(stem, '[0-9]+')
+),
+boxes AS (SELECT folder, ref_id, count(*) AS n FROM det WHERE ref_id IS NOT NULL GROUP BY 1, 2)
+SELECT m.channel_name, count(*) AS photo_posts,
+       count(s.ref_id) AS photos_stored,
+       count(b.ref_id) AS photos_detected,
+       CAST(coalesce(sum(b.n), 0) AS BIGINT) AS boxes_landed
+FROM media m
+LEFT JOIN stored s ON s.folder = m.channel_name AND s.ref_id = m.message_id
+LEFT JOIN boxes b ON b.folder = m.channel_name AND b.ref_id = m.message_id
+GROUP BY m.channel_name
+"""
+
 CONFIDENCE_HISTOGRAM_SQL = """
 SELECT object_class,
        0.05 * CASE WHEN confidence = 1 THEN 19 ELSE floor(confidence / 0.05) END AS bin_low,
@@ -323,6 +349,41 @@ def detections_per_post(detections: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def media_pipeline_coverage(raw: DataFrame, images: DataFrame, detections: DataFrame) -> DataFrame:
+    """Per channel: photo posts, how many have a stored photo, how many were detected,
+    and the boxes landed for them, showing where the photo pipeline loses posts.
+
+    Photo posts are the distinct (channel, message id) pairs with a media flag in
+    some load.  Stored photos and detections are matched by folder and numeric
+    file stem; each side is reduced to one row per post before the joins.
+    """
+    media = post_keys(raw.where(F.col("has_media") == 1))
+    p = F.col("image_path")
+    st = paths.stem(paths.file_name(p))
+    stored = (
+        images.select(paths.parent_path(p).alias("folder"), paths.numeric_stem_value(st).alias("ref_id"))
+        .where(F.col("ref_id").isNotNull())
+        .distinct()
+        .withColumn("stored", F.lit(True))
+    )
+    boxes_per_post = (
+        _refs(detections).where(F.col("ref_id").isNotNull())
+        .groupBy("folder", "ref_id")
+        .agg(F.count(F.lit(1)).alias("n_boxes"))
+    )
+    joined = (
+        media.join(stored, (media.channel_name == stored.folder) & (media.message_id == stored.ref_id), "left")
+        .drop("folder", "ref_id")
+        .join(boxes_per_post, (F.col("channel_name") == boxes_per_post.folder) & (F.col("message_id") == boxes_per_post.ref_id), "left")
+    )
+    return joined.groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("photo_posts"),
+        F.count_if(F.col("stored").isNotNull()).alias("photos_stored"),
+        F.count_if(F.col("n_boxes").isNotNull()).alias("photos_detected"),
+        F.coalesce(F.sum("n_boxes"), F.lit(0)).cast("long").alias("boxes_landed"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Class, confidence and box reports.
 
@@ -462,6 +523,11 @@ def run_detections_per_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detections_per_post(_det(spark, tables_dir), _raw(spark, tables_dir))
 
 
+def run_media_pipeline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    images = read_table(spark, tables_dir, IMAGE_FILES).select("image_path")
+    return media_pipeline_coverage(_raw(spark, tables_dir), images, _det(spark, tables_dir))
+
+
 def run_confidence_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confidence_histogram(_det(spark, tables_dir))
 

@@ -117,6 +117,18 @@ SELECT channel_name, total_views, total_forwards, forward_rate,
 FROM r
 """
 
+ENGAGEMENT_BY_SCRIPT_SQL = _FACTS + r"""
+, s AS (
+    SELECT channel_name, views,
+           CASE WHEN regexp_matches(message_text, '[\x{1200}-\x{139F}]') AND regexp_matches(message_text, '[A-Za-z\x{00C0}-\x{00D6}\x{00D8}-\x{00F6}\x{00F8}-\x{024F}]') THEN 'mixed'
+                WHEN regexp_matches(message_text, '[\x{1200}-\x{139F}]') THEN 'ethiopic'
+                WHEN regexp_matches(message_text, '[A-Za-z\x{00C0}-\x{00D6}\x{00D8}-\x{00F6}\x{00F8}-\x{024F}]') THEN 'latin'
+                ELSE 'other' END AS script
+    FROM facts
+)
+SELECT channel_name, script, count(*) AS posts, avg(views) AS avg_views FROM s GROUP BY 1, 2
+"""
+
 NEW_CHANNELS_BY_MONTH_SQL = """
 WITH f AS (
     SELECT channel_name, CAST(date_trunc('month', min(message_date)) AS DATE) AS month FROM raw_messages
@@ -229,6 +241,16 @@ def script_mix_per_channel(facts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("posts") / total)
 
 
+def engagement_by_script(facts: DataFrame) -> DataFrame:
+    """Per channel and writing system of the caption: posts and their mean views.
+
+    Compares how Ethiopic, Latin and mixed captions are viewed within a channel.
+    """
+    return facts.groupBy("channel_name", text.script_class("message_text").alias("script")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("views").alias("avg_views")
+    )
+
+
 def word_counts(facts: DataFrame, by: list[str]) -> DataFrame:
     """Occurrences of each whitespace-separated word, per ``by`` group."""
     exploded = spread_small_scan(facts).select(*by, F.explode(text.words("message_text")).alias("word"))
@@ -353,6 +375,10 @@ def run_script_mix_per_channel(spark, tables_dir):
     return script_mix_per_channel(_facts(spark, tables_dir))
 
 
+def run_engagement_by_script(spark, tables_dir):
+    return engagement_by_script(_facts(spark, tables_dir))
+
+
 def run_top_words_per_channel(spark, tables_dir, k: int = 20):
     return top_words_per_channel(_facts(spark, tables_dir), k)
 
