@@ -137,7 +137,7 @@ def snapshot_records(files: DataFrame) -> DataFrame:
     ).where(F.col("channel_name").isNotNull() & F.col("message_id").isNotNull())
 
 
-def _post_state(order: Column) -> Column:
+def _post_state() -> Column:
     return F.struct(
         "message_date", "message_text", "views", "forwards", "has_media", "scrape_day", "applied"
     )
@@ -151,7 +151,7 @@ def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     late still yields scrape-day order.
     """
     rows = batch if state is None else state.unionByName(batch)
-    latest = rows.groupBy(*KEY).agg(F.max_by(_post_state(F.col("applied")), F.col("applied")).alias("s"))
+    latest = rows.groupBy(*KEY).agg(F.max_by(_post_state(), F.col("applied")).alias("s"))
     return latest.select(*KEY, "s.message_date", "s.message_text", "s.views", "s.forwards", "s.has_media",
                          "s.scrape_day", "s.applied")
 
