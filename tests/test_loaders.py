@@ -6,8 +6,6 @@ All file bodies here are made up for the test, some deliberately truncated.
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from postmart.plans import loads, snapshots
 
 EXPORT_SCHEMA = "file_path string, channel_name string, body string"

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from postmart.plans import detections, media, refresh
 from postmart.sinks import tables as sink
