@@ -123,3 +123,16 @@ def test_sequence_ids_without_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
     assert got == [(101 + i, f"c{i:03d}") for i in range(50)]
+
+
+def test_sequence_ids_dense_when_range_bounds_are_sampled(spark):
+    # 200,000 keys in 6 input partitions: the range partitioner samples a few
+    # hundred keys, so both passes must share one exchange to agree on bounds.
+    df = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("k"), F.lit("x").alias("payload")).repartition(6)
+    numbered = with_sequence_id(df, ["k"], "seq", start=1, num_partitions=16)
+    stats = numbered.agg(
+        F.count("*").alias("n"), F.count_distinct("seq").alias("d"), F.min("seq").alias("lo"), F.max("seq").alias("hi")
+    ).first()
+    assert tuple(stats) == (200_000, 200_000, 1, 200_000)
+    ordered = numbered.where(F.col("seq") <= 5).orderBy("seq").select("k").collect()
+    assert [r.k for r in ordered] == sorted(r.k for r in df.orderBy("k").limit(5).collect())
