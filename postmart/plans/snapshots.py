@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.plans.loads import _LAKE_RECORDS_CTE
+from postmart.sinks import tables as sink
 from postmart.sources import lake
 from postmart.tables import LAKE_FILES, MESSAGE_COLUMNS, RAW_MESSAGES, read_table
 
@@ -156,6 +157,36 @@ def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
                          "s.scrape_day", "s.applied")
 
 
+POSTS_TABLE = "posts"
+
+
+def merge_into_posts_table(files: DataFrame, table_root: str) -> str:
+    """Merge a batch of lake files into the published current-state posts table.
+
+    The current version (if any) and the batch are merged by apply order and
+    written as a new committed version, so readers never see a half-merged
+    table, applying a batch twice leaves the rows unchanged, and a batch that
+    arrives late still ends in scrape-day order.  Returns the new version id.
+    """
+    spark = files.sparkSession
+    current = (
+        sink.read_published(spark, table_root, POSTS_TABLE)
+        if sink.current_version(spark, table_root) is not None
+        else None
+    )
+    version = sink.new_version_id()
+    sink.write_version_table(merge_batch(current, snapshot_records(files)), table_root, version, POSTS_TABLE)
+    sink.commit_version(spark, table_root, version)
+    return version
+
+
+def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The current-state posts table in its published columns."""
+    merged = sink.read_published(spark, table_root, POSTS_TABLE)
+    return merged.select(*KEY, "message_date", "message_text", "views", "forwards", "has_media",
+                         F.col("scrape_day").alias("last_seen"))
+
+
 def merge_latest_posts(files: DataFrame) -> DataFrame:
     """The current-state posts table after applying every lake file in scrape-day order."""
     merged = merge_batch(None, snapshot_records(files))

@@ -115,3 +115,18 @@ def test_feed_defaults(spark):
     )
     got = sorted(tuple(r) for r in loads.feed_to_raw_messages(feed).collect())
     assert got == [(1, "c", dt.datetime(2026, 1, 1, 23), "", 0, 0, 0), (2, "c", dt.datetime(2026, 1, 1, 23), "hi", 5, 1, 1)]
+
+
+def test_posts_table_merges_batches_idempotently_in_scrape_day_order(spark):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="posts-")
+    day1 = _lake(spark, [("lake/2026-01-01/c.json", json.dumps([_record(1, views=5), _record(2, views=7)]))])
+    day3 = _lake(spark, [("lake/2026-01-03/c.json", json.dumps([_record(1, views=9)]))])
+    snapshots.merge_into_posts_table(day3, root)
+    snapshots.merge_into_posts_table(day1, root)
+    first = sorted(tuple(r) for r in snapshots.read_posts_table(spark, root).collect())
+    snapshots.merge_into_posts_table(day1, root)
+    again = sorted(tuple(r) for r in snapshots.read_posts_table(spark, root).collect())
+    assert first == again
+    assert [(r[1], r[4], r[7]) for r in first] == [(1, 9, dt.date(2026, 1, 3)), (2, 7, dt.date(2026, 1, 1))]
