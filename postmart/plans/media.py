@@ -79,6 +79,19 @@ def media_target_path(channel, message_id):
     return F.concat(channel, F.lit("/"), message_id.cast("string"), F.lit(".jpg"))
 
 
+def media_manifest(messages: DataFrame) -> DataFrame:
+    """One row per landed photo post with the path its photo is stored under.
+
+    Posts are distinct (channel, message id) pairs with the media flag in some load.
+    """
+    posts = (
+        messages.where((F.col("has_media") == 1) & F.col("channel_name").isNotNull() & F.col("message_id").isNotNull())
+        .select("channel_name", "message_id")
+        .distinct()
+    )
+    return posts.withColumn("image_path", media_target_path(F.col("channel_name"), F.col("message_id")))
+
+
 def store_channel_media(feed: DataFrame, stored: DataFrame) -> DataFrame:
     """Feed photos whose target '<channel>/<id>.jpg' is not in the store yet.
 

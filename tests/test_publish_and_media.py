@@ -114,3 +114,12 @@ def test_lake_snapshot_round_trip_and_same_day_rerun(spark):
     write_lake_snapshots(media.scrape_feed_to_lake(feed.where("channel_name = 'c'"), day, n=2), root)
     back = read_lake_snapshots(spark, root)
     assert sorted((r.channel_name, r.message_id) for r in back.collect()) == [("c", 6), ("c", 7), ("d", 1)]
+
+
+def test_media_manifest_one_row_per_photo_post(spark):
+    raw = spark.createDataFrame(
+        [("c", 1, 1), ("c", 1, 1), ("c", 2, 0), ("d", 1, 1), (None, 3, 1), ("c", None, 1)],
+        "channel_name string, message_id bigint, has_media int",
+    )
+    got = sorted(tuple(r) for r in media.media_manifest(raw).collect())
+    assert got == [("c", 1, "c/1.jpg"), ("d", 1, "d/1.jpg")]
