@@ -16,6 +16,7 @@ from postmart.tables import (
     MESSAGE_COLUMNS,
     RAW_MESSAGES,
     read_table,
+    spread_small_scan,
 )
 
 CLEANED_MESSAGES_CTE = r"""
@@ -51,9 +52,13 @@ def stg_detected_objects(detections: DataFrame) -> DataFrame:
 
 
 def stg_cleaned_messages(stg_messages: DataFrame) -> DataFrame:
-    """Posts whose caption is not blank, with character and word counts."""
+    """Posts whose caption is not blank, with character and word counts.
+
+    Splitting captions into words is the heaviest per-row work of the models, so
+    rows that arrive in fewer partitions than there are cores are spread first.
+    """
     t = F.col("message_text")
-    return stg_messages.where(text.has_text(t)).withColumns({
+    return spread_small_scan(stg_messages).where(text.has_text(t)).withColumns({
         "character_count": text.character_count(t).cast("int"),
         "word_count": text.word_count(t).cast("int"),
     })

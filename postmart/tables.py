@@ -81,6 +81,8 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     the scan.  A large table already has at least one partition per core and is
     left untouched, so this never adds a shuffle at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
