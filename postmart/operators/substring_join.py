@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmart.tables import spread_small_scan
+
 # Longest decimal text of a bigint: 19 digits and a sign.
 MAX_KEY_TEXT = 20
 CANONICAL_INTEGER = "^(0|-?[1-9][0-9]*)$"
@@ -43,7 +45,11 @@ def integer_texts_in(text: Column) -> Column:
 
 
 def explode_integer_texts(df: DataFrame, text_col: str, key_name: str) -> DataFrame:
-    """One row per (input row, integer whose text occurs in ``text_col``)."""
-    return df.withColumn(key_name, F.explode(integer_texts_in(F.col(text_col)))).where(
+    """One row per (input row, integer whose text occurs in ``text_col``).
+
+    Listing the substrings is per-row CPU work, so input arriving in fewer
+    partitions than there are cores is spread first.
+    """
+    return spread_small_scan(df).withColumn(key_name, F.explode(integer_texts_in(F.col(text_col)))).where(
         F.col(key_name).isNotNull()
     )
