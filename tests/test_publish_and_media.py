@@ -123,3 +123,25 @@ def test_media_manifest_one_row_per_photo_post(spark):
     )
     got = sorted(tuple(r) for r in media.media_manifest(raw).collect())
     assert got == [("c", 1, "c/1.jpg"), ("d", 1, "d/1.jpg")]
+
+
+def test_failed_refresh_keeps_previous_marts(spark, data_root, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from postmart.plans import marts
+
+    tables = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    refresh.refresh_warehouse(spark, tables, root)
+    before = sink.current_version(spark, root)
+    facts_before = sink.read_published(spark, root, "fct_messages").count()
+
+    def broken(self):
+        # A mart whose job fails at run time, as a lost input or bad row would.
+        return self.stg_cleaned_messages.select(F.raise_error(F.lit("simulated failure")).alias("x"))
+
+    monkeypatch.setattr(marts.Warehouse, "fct_channel_engagement", property(broken))
+    with pytest.raises(Exception):
+        refresh.refresh_warehouse(spark, tables, root)
+    assert sink.current_version(spark, root) == before
+    assert sink.read_published(spark, root, "fct_messages").count() == facts_before
