@@ -130,3 +130,18 @@ def test_posts_table_merges_batches_idempotently_in_scrape_day_order(spark):
     again = sorted(tuple(r) for r in snapshots.read_posts_table(spark, root).collect())
     assert first == again
     assert [(r[1], r[4], r[7]) for r in first] == [(1, 9, dt.date(2026, 1, 3)), (2, 7, dt.date(2026, 1, 1))]
+
+
+def test_large_export_bodies_load_through_the_entry_reader(spark):
+    from postmart.sources import exports
+
+    entries = [{"id": i, "type": "message", "text": ["a", {"type": "bold", "text": "b"}], "views": None} for i in range(5)]
+    body = json.dumps({"name": "x", "messages": entries})
+    files = _export(spark, [body, '{"messages": [', '{"name": "y"}'])
+    # With a tiny limit every body takes the entry-by-entry path.
+    assert exports.parsed(files, whole_parse_limit=10).where("valid").count() == 1
+    whole = sorted(tuple(r) for r in exports.export_messages(files).collect())
+    streamed = sorted(tuple(r) for r in exports.export_messages(files, whole_parse_limit=10).collect())
+    assert streamed == whole and len(whole) == 5
+    report = sorted(exports.parse_report(files).collect(), key=lambda r: r.file_path)
+    assert [r.status for r in report] == ["ok", "unparseable", "no_messages"]
