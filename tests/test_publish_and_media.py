@@ -32,6 +32,9 @@ def test_refresh_is_repeatable(spark, data_root):
     assert sink.read_published(spark, root, "fct_messages").count() == counts[0]["fct_messages"]
     checks = sink.read_published(spark, root, refresh.CHECKS_TABLE)
     assert checks.count() == 3
+    facts = sink.read_published(spark, root, "fct_messages")
+    dims = sink.read_published(spark, root, "dim_channels")
+    assert facts.join(dims, "channel_key", "left_anti").count() == 0
 
 
 def test_binary_file_listing(spark):
