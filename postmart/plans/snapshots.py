@@ -60,6 +60,14 @@ SELECT channel_name, count(*) AS posts,
 FROM ordered WHERE first_pos = 1 GROUP BY channel_name
 """
 
+LAKE_SNAPSHOT_COVERAGE_SQL = _LAKE_ACCEPTED_CTE + """,
+per_day AS (SELECT channel_name, scrape_day, count(*) AS records FROM ordered GROUP BY 1, 2),
+firsts AS (SELECT channel_name, scrape_day, count(*) AS new_posts FROM ordered WHERE first_pos = 1 GROUP BY 1, 2)
+SELECT p.channel_name, p.scrape_day, p.records, coalesce(f.new_posts, 0) AS new_posts
+FROM per_day p LEFT JOIN firsts f
+  ON f.channel_name = p.channel_name AND f.scrape_day IS NOT DISTINCT FROM p.scrape_day
+"""
+
 DEDUPE_LATEST_SNAPSHOT_SQL = """
 WITH r AS (
     SELECT *, row_number() OVER (PARTITION BY channel_name, message_id
@@ -225,8 +233,37 @@ def post_first_seen_latency(files: DataFrame) -> DataFrame:
     )
 
 
+def lake_snapshot_coverage(files: DataFrame) -> DataFrame:
+    """Per channel and scrape day: records captured and posts seen for the first time.
+
+    Shows how much each daily scrape adds beyond re-capturing known posts.  Both
+    counts come from groupings that combine on the map side; the first sighting
+    of a post follows the same apply order as the merge.
+    """
+    recs = snapshot_records(files)
+    per_day = recs.groupBy("channel_name", "scrape_day").agg(F.count(F.lit(1)).alias("records"))
+    firsts = (
+        recs.groupBy(*KEY)
+        .agg(F.min_by(F.col("scrape_day"), F.col("applied")).alias("scrape_day"))
+        .groupBy("channel_name", "scrape_day")
+        .agg(F.count(F.lit(1)).alias("new_posts"))
+    )
+    joined = per_day.join(
+        firsts,
+        (per_day.channel_name == firsts.channel_name) & per_day.scrape_day.eqNullSafe(firsts.scrape_day),
+        "left",
+    )
+    return joined.select(
+        per_day.channel_name, per_day.scrape_day, "records", F.coalesce("new_posts", F.lit(0)).alias("new_posts")
+    )
+
+
 # ---------------------------------------------------------------------------
 
+def run_lake_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lake_snapshot_coverage(read_table(spark, tables_dir, LAKE_FILES))
+
+
 def run_dedupe_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_latest_snapshot(read_table(spark, tables_dir, RAW_MESSAGES))
 

@@ -39,6 +39,7 @@ PAIRS = [
     (snapshots.run_merge_latest_posts, snapshots.MERGE_LATEST_POSTS_SQL),
     (snapshots.run_view_growth_across_snapshots, snapshots.VIEW_GROWTH_ACROSS_SNAPSHOTS_SQL),
     (snapshots.run_post_first_seen_latency, snapshots.POST_FIRST_SEEN_LATENCY_SQL),
+    (snapshots.run_lake_snapshot_coverage, snapshots.LAKE_SNAPSHOT_COVERAGE_SQL),
     (posts.run_top_posts_by_views, posts.TOP_POSTS_BY_VIEWS_SQL),
     (posts.run_media_engagement_lift, posts.MEDIA_ENGAGEMENT_LIFT_SQL),
     (posts.run_hourly_posting_profile, posts.HOURLY_POSTING_PROFILE_SQL),
