@@ -47,22 +47,31 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared root for checkpoints, streaming state and published tables.
 
-    Taken from ``spark.checkpoint.dir``.  A local session without it gets a new
-    private folder, recorded in the session so later calls agree.
+    Taken from ``spark.checkpoint.dir``, else from a checkpoint folder set on the
+    SparkContext.  Only a local session with neither gets a new private folder,
+    remembered for the application so later calls agree.  (The setting itself
+    cannot be changed on a running session, so it is never written.)
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if context_dir:
+        return context_dir.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set: point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="postmart-work-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="postmart-work-")
+    return _LOCAL_ROOTS[app]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -71,8 +80,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    path = os.path.join(work_root(spark), "rdd-checkpoints")
-    sc.setCheckpointDir(path)
+    sc.setCheckpointDir(os.path.join(work_root(spark), "rdd-checkpoints"))
     return sc.getCheckpointDir()
 
 
