@@ -62,7 +62,11 @@ def with_sequence_id(
     subquery column such as ``df.select(max(x) + 1).scalar()``.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The range exchange keeps its partition count (adaptive execution never
+    # coalesces a user-given count), so it is not set beyond twice the cores.
+    n = num_partitions or min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism
+    )
     first = start if isinstance(start, Column) else F.lit(start)
     numbered = _number_keys(df.select(*keys), keys, name, first, n)
     if set(df.columns) == set(keys):
