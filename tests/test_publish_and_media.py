@@ -148,3 +148,26 @@ def test_failed_refresh_keeps_previous_marts(spark, data_root, monkeypatch):
         refresh.refresh_warehouse(spark, tables, root)
     assert sink.current_version(spark, root) == before
     assert sink.read_published(spark, root, "fct_messages").count() == facts_before
+
+
+def test_refresh_can_refuse_to_publish_on_failed_checks(spark):
+    import datetime as dt
+
+    tables = tempfile.mkdtemp(prefix="tables-")
+    when = dt.datetime(2026, 1, 1, 8)
+    spark.createDataFrame(
+        [(1, "c", when, "caption", 10, 1, 0), (2, None, when, "no channel", 5, 0, 0)],
+        "message_id bigint, channel_name string, message_date timestamp_ntz, message_text string, "
+        "views int, forwards int, has_media int",
+    ).write.parquet(f"{tables}/raw_messages.parquet")
+    spark.createDataFrame(
+        [(1, "c/1.jpg", "cup", 0.5, "[0, 0, 1, 1]")],
+        "detection_id bigint, image_path string, object_class string, confidence double, box_coordinates string",
+    ).write.parquet(f"{tables}/detected_objects.parquet")
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    with pytest.raises(refresh.QualityCheckError):
+        refresh.refresh_warehouse(spark, tables, root, fail_on_check_error=True)
+    assert sink.current_version(spark, root) is None
+    counts = dict(map(tuple, refresh.refresh_warehouse(spark, tables, root).collect()))
+    assert sink.current_version(spark, root) is not None
+    assert counts["fct_messages"] == 1 and counts["dim_channels"] == 2
