@@ -1,6 +1,6 @@
 """Command line: run the refresh, a report, or an incremental ingest.
 
-    python -m postmart refresh TABLES WAREHOUSE [--as-of 2026-07-01T00:00:00]
+    python -m postmart refresh TABLES WAREHOUSE [--as-of 2026-07-01T00:00:00] [--fail-on-check-error]
     python -m postmart report NAME TABLES OUTPUT [--format parquet|json]
     python -m postmart ingest-lake LAKE_ROOT TABLE QUARANTINE CHECKPOINT [--once]
     python -m postmart ingest-exports EXPORT_ROOT CHANNEL TABLE QUARANTINE CHECKPOINT [--once]
@@ -42,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("tables")
     p.add_argument("warehouse")
     p.add_argument("--as-of", type=dt.datetime.fromisoformat)
+    p.add_argument("--fail-on-check-error", action="store_true",
+                   help="do not publish the new marts when a declared check fails")
 
     p = sub.add_parser("report", help="run one report or model and write its rows")
     p.add_argument("name", choices=sorted(_report_jobs()))
@@ -68,7 +70,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"postmart-{args.command}")
 
     if args.command == "refresh":
-        refresh.refresh_warehouse(spark, args.tables, args.warehouse, args.as_of).show(truncate=False)
+        counts = refresh.refresh_warehouse(
+            spark, args.tables, args.warehouse, args.as_of, fail_on_check_error=args.fail_on_check_error
+        )
+        counts.show(truncate=False)
     elif args.command == "report":
         df = _report_jobs()[args.name](spark, args.tables)
         df.write.mode("overwrite").format(args.format).save(args.output)
