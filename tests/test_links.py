@@ -136,3 +136,14 @@ def test_sequence_ids_dense_when_range_bounds_are_sampled(spark):
     assert tuple(stats) == (200_000, 200_000, 1, 200_000)
     ordered = numbered.where(F.col("seq") <= 5).orderBy("seq").select("k").collect()
     assert [r.k for r in ordered] == sorted(r.k for r in df.orderBy("k").limit(5).collect())
+
+
+def test_forward_rate_ranks_share_ties(spark):
+    from postmart.plans import posts
+
+    facts = spark.createDataFrame(
+        [("a", 100, 50), ("b", 10, 5), ("b", 10, 5), ("c", 4, 1), ("d", None, 3), ("e", 0, 0), ("f", 8, 8)],
+        "channel_name string, views int, forwards int",
+    )
+    got = {r.channel_name: (r.forward_rate, r.rate_rank) for r in posts.channel_forward_rate(facts).collect()}
+    assert got == {"f": (1.0, 1), "a": (0.5, 2), "b": (0.5, 2), "c": (0.25, 4), "d": (None, None), "e": (None, None)}
