@@ -1,9 +1,10 @@
 """The service reports: channel summary, daily timelines, vision summary and the
 classification matrix, plus their JSON documents.
 
-Reports read the marts.  Facts are aggregated by their keys first and only the
-small aggregates are joined to the dimensions, so the joins never touch the
-fact rows.
+Reports over published marts aggregate the facts by their keys first and join
+only the small aggregates to the dimensions, so the joins never touch the fact
+rows.  Run straight from the landing tables, the same reports group the post
+facts by channel name and skip the dimension round trip.
 """
 
 from __future__ import annotations
@@ -103,6 +104,39 @@ def all_channel_timelines(fct: DataFrame, channels: DataFrame, days: DataFrame)
     )
 
 
+# The same reports computed straight from post facts that still carry their channel
+# name.  Names and surrogate keys correspond one to one, so grouping by name gives
+# the rows the mart-based reports give, without building the channel dimension.
+
+def _posts_measures() -> list:
+    return [
+        F.count("message_id").alias("total_messages"),
+        F.sum("views").alias("total_views"),
+        F.sum("forwards").alias("total_forwards"),
+    ]
+
+
+def channel_summary_from_posts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("channel_name").agg(*_posts_measures())
+
+
+def channel_daily_metrics_from_posts(facts: DataFrame, channel_name: str) -> DataFrame:
+    return (
+        facts.where((F.col("channel_name") == F.lit(channel_name)) & F.col("message_date").isNotNull())
+        .groupBy(F.to_date("message_date").alias("full_date"))
+        .agg(*_posts_measures())
+        .orderBy(F.desc("full_date"))
+    )
+
+
+def all_channel_timelines_from_posts(facts: DataFrame) -> DataFrame:
+    return (
+        facts.where(F.col("message_date").isNotNull())
+        .groupBy("channel_name", F.to_date("message_date").alias("full_date"))
+        .agg(*_posts_measures())
+    )
+
+
 def vision_summary(enrichment: DataFrame) -> DataFrame:
     """Per object class: detection-to-post links and their rounded mean confidence.
 
@@ -184,18 +218,15 @@ def export_report_json(
 # ---------------------------------------------------------------------------
 
 def run_channel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
-    return channel_summary(w.fct_messages, w.dim_channels)
+    return channel_summary_from_posts(Warehouse(spark, tables_dir).fact_posts)
 
 
 def run_channel_daily_metrics(spark: SparkSession, tables_dir: str, channel_name: str = DEFAULT_CHANNEL) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
-    return channel_daily_metrics(w.fct_messages, w.dim_channels, w.dim_dates, channel_name)
+    return channel_daily_metrics_from_posts(Warehouse(spark, tables_dir).fact_posts, channel_name)
 
 
 def run_all_channel_timelines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
-    return all_channel_timelines(w.fct_messages, w.dim_channels, w.dim_dates)
+    return all_channel_timelines_from_posts(Warehouse(spark, tables_dir).fact_posts)
 
 
 def run_vision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,7 +239,7 @@ def run_classification_distribution(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_export_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    summary = channel_summary(w.fct_messages, w.dim_channels)
-    timelines = all_channel_timelines(w.fct_messages, w.dim_channels, w.dim_dates)
+    summary = channel_summary_from_posts(w.fact_posts)
+    timelines = all_channel_timelines_from_posts(w.fact_posts)
     vision = vision_summary(w.image_enrichment_weighted)
     return export_report_json(summary, timelines, vision, classification_distribution(w.image_enrichment_weighted))

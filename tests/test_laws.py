@@ -61,3 +61,14 @@ def test_exact_links_are_substring_links(w):
     exact = detections.exact_image_enrichment(w.detected_objects, w.fact_posts).select("detection_id", "message_key")
     loose = w.fct_image_enrichment.select("detection_id", "message_key")
     assert exact.exceptAll(loose).count() == 0
+
+
+def test_reports_from_posts_equal_reports_over_marts(w):
+    assert _rows(reports.channel_summary_from_posts(w.fact_posts)) == _rows(
+        reports.channel_summary(w.fct_messages, w.dim_channels))
+    assert _rows(reports.all_channel_timelines_from_posts(w.fact_posts)) == _rows(
+        reports.all_channel_timelines(w.fct_messages, w.dim_channels, w.dim_dates))
+    for channel in ["tenaplus_pharma", "DawaLink", "no such channel"]:
+        from_posts = reports.channel_daily_metrics_from_posts(w.fact_posts, channel).collect()
+        over_marts = reports.channel_daily_metrics(w.fct_messages, w.dim_channels, w.dim_dates, channel).collect()
+        assert [tuple(r) for r in from_posts] == [tuple(r) for r in over_marts]
