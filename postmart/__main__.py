@@ -1,7 +1,7 @@
 """Command line: run the refresh, a report, or an incremental ingest.
 
     python -m postmart refresh TABLES WAREHOUSE [--as-of 2026-07-01T00:00:00] [--fail-on-check-error]
-    python -m postmart report NAME TABLES OUTPUT [--format parquet|json]
+    python -m postmart report NAME TABLES OUTPUT [--format parquet|json] [--channel NAME]
     python -m postmart ingest-lake LAKE_ROOT TABLE QUARANTINE CHECKPOINT [--once]
     python -m postmart ingest-exports EXPORT_ROOT CHANNEL TABLE QUARANTINE CHECKPOINT [--once]
 
@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("tables")
     p.add_argument("output")
     p.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    p.add_argument("--channel", help="channel for channel_daily_metrics (exact name)")
 
     p = sub.add_parser("ingest-lake", help="append new lake snapshot files to the landing table")
     p.add_argument("lake_root")
@@ -75,7 +76,11 @@ def main(argv: list[str] | None = None) -> int:
         )
         counts.show(truncate=False)
     elif args.command == "report":
-        df = _report_jobs()[args.name](spark, args.tables)
+        job = _report_jobs()[args.name]
+        if args.channel is not None and args.name == "channel_daily_metrics":
+            df = job(spark, args.tables, args.channel)
+        else:
+            df = job(spark, args.tables)
         df.write.mode("overwrite").format(args.format).save(args.output)
     else:
         trigger = {"availableNow": True} if args.once else {"processingTime": "1 minute"}

@@ -15,3 +15,5 @@ def test_refresh_and_report_from_the_command_line(spark, data_root):
     assert dims.count() > 0
     assert main(["report", "vision_summary", tables, f"{out}/vision"]) == 0
     assert spark.read.parquet(f"{out}/vision").count() > 0
+    assert main(["report", "channel_daily_metrics", tables, f"{out}/daily", "--channel", "no such channel"]) == 0
+    assert spark.read.parquet(f"{out}/daily").count() == 0

@@ -45,6 +45,7 @@ def test_export_entries_normalized(spark):
     }
     counts = [tuple(r) for r in loads.load_row_counts(files).collect()]
     assert counts == [("chan", 3, 5)]
+    assert [tuple(r) for r in loads.unparseable_exports(files).collect()] == [("e/1.json", "chan")]
 
 
 def _lake(spark, files):
