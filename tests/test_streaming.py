@@ -142,3 +142,21 @@ def test_lake_ingest_from_a_folder_of_files(spark):
     rows = ingest.read_landing(spark, f"{root}/out").collect()
     assert sorted(r.message_id for r in rows) == [1, 2, 2, 3]
     assert {r.message_text for r in rows} == {"ሰላም"}
+
+
+def test_file_backlog_is_worked_off_in_bounded_batches(spark):
+    from postmart.sources.files import stream_text_files
+
+    root = tempfile.mkdtemp(prefix="backlog-")
+    lake_root = f"{root}/lake/2026-01-01"
+    os.makedirs(lake_root)
+    for i in range(5):
+        rec = {"message_id": i, "channel_name": "c", "message_date": "2026-01-01 08:00:00+00:00",
+               "message_text": "t", "views": i, "forwards": 0, "has_media": False}
+        with open(f"{lake_root}/c{i}.json", "w") as fh:
+            json.dump([rec], fh)
+    files = stream_text_files(spark, f"{root}/lake", glob="*.json", max_files_per_trigger=2)
+    ingest.start_lake_ingest(files, f"{root}/out", f"{root}/bad", f"{root}/ckpt").awaitTermination()
+    batches = {r.ingest_batch for r in spark.read.parquet(f"{root}/out").select("ingest_batch").collect()}
+    assert len(batches) == 3
+    assert ingest.read_landing(spark, f"{root}/out").count() == 5
