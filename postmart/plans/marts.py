@@ -128,13 +128,17 @@ def fct_channel_engagement(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def image_enrichment_weighted(detections: DataFrame, facts: DataFrame) -> DataFrame:
+def image_enrichment_weighted(detections: DataFrame, facts: DataFrame, key_bounds_from: DataFrame | None = None) -> DataFrame:
     """The detection-to-fact link with repeated facts folded into a weight.
 
     One row per (detection, message key) whose key text occurs in the detection's
     path, with ``n_facts`` = how many fact rows carry that key.  The fact side is
     reduced to its distinct keys before the join, so a post loaded many times is
     one row there and cannot skew the join.
+
+    ``key_bounds_from`` (a frame with a ``message_id`` column covering every fact
+    key, such as the landing table) prunes candidates outside the keys' range
+    before the shuffle; the bounds are one scalar subquery over that narrow column.
     """
     keys = (
         facts.where(F.col("message_key").isNotNull())
@@ -146,6 +150,11 @@ def image_enrichment_weighted(detections: DataFrame, facts: DataFrame) -> DataFr
         "image_path",
         "message_key",
     )
+    if key_bounds_from is not None:
+        bounds = key_bounds_from.select(
+            F.struct(F.min("message_id").alias("lo"), F.max("message_id").alias("hi"))
+        ).scalar()
+        candidates = candidates.where(F.col("message_key").between(bounds["lo"], bounds["hi"]))
     return candidates.join(keys, "message_key").select(
         "detection_id", "message_key", "object_class", "confidence", "box_coordinates", "n_facts"
     )
@@ -211,7 +220,7 @@ class Warehouse:
     @cached_property
     def image_enrichment_weighted(self) -> DataFrame:
         facts = self.fact_posts.select(F.col("message_id").alias("message_key"))
-        return image_enrichment_weighted(self.stg_detected_objects, facts)
+        return image_enrichment_weighted(self.stg_detected_objects, facts, key_bounds_from=self.raw_messages)
 
     @cached_property
     def fct_image_enrichment(self) -> DataFrame:
