@@ -139,6 +139,17 @@ LEFT JOIN boxes b ON b.folder = m.channel_name AND b.ref_id = m.message_id
 GROUP BY m.channel_name
 """
 
+DETECTION_CLASS_MONTHLY_SQL = "WITH" + _DET_REF_CTE + """,
+post_month AS (
+    SELECT channel_name, message_id, CAST(date_trunc('month', min(message_date)) AS DATE) AS month
+    FROM raw_messages WHERE channel_name IS NOT NULL AND message_id IS NOT NULL AND message_date IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT det.object_class, p.month, count(*) AS detections, avg(det.confidence) AS avg_confidence
+FROM det JOIN post_month p ON p.channel_name = det.folder AND p.message_id = det.ref_id
+GROUP BY 1, 2
+"""
+
 CONFIDENCE_HISTOGRAM_SQL = """
 SELECT object_class,
        0.05 * CASE WHEN confidence = 1 THEN 19 ELSE floor(confidence / 0.05) END AS bin_low,
@@ -384,6 +395,25 @@ def media_pipeline_coverage(raw: DataFrame, images: DataFrame, detections: DataF
     )
 
 
+def detection_class_monthly(detections: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per object class and calendar month of the linked post: detections and mean confidence.
+
+    Detections link to posts by channel folder and message id in the path; a post's
+    month is that of its earliest landed date.  Posts are reduced to one row each
+    before the join.
+    """
+    months = (
+        raw.where(F.col("channel_name").isNotNull() & F.col("message_id").isNotNull() & F.col("message_date").isNotNull())
+        .groupBy("channel_name", "message_id")
+        .agg(F.trunc(F.min("message_date").cast("date"), "month").alias("month"))
+    )
+    refs = _refs(detections).where(F.col("ref_id").isNotNull())
+    linked = refs.join(months, (refs.folder == months.channel_name) & (refs.ref_id == months.message_id))
+    return linked.groupBy("object_class", "month").agg(
+        F.count(F.lit(1)).alias("detections"), F.avg("confidence").alias("avg_confidence")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Class, confidence and box reports.
 
@@ -528,6 +558,10 @@ def run_media_pipeline_coverage(spark: SparkSession, tables_dir: str) -> DataFra
     return media_pipeline_coverage(_raw(spark, tables_dir), images, _det(spark, tables_dir))
 
 
+def run_detection_class_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return detection_class_monthly(_det(spark, tables_dir), _raw(spark, tables_dir))
+
+
 def run_confidence_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return confidence_histogram(_det(spark, tables_dir))
 

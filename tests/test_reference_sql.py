@@ -64,6 +64,7 @@ PAIRS = [
     (detections.run_detections_per_post, detections.DETECTIONS_PER_POST_SQL),
     (detections.run_confidence_histogram, detections.CONFIDENCE_HISTOGRAM_SQL),
     (detections.run_media_pipeline_coverage, detections.MEDIA_PIPELINE_COVERAGE_SQL),
+    (detections.run_detection_class_monthly, detections.DETECTION_CLASS_MONTHLY_SQL),
     (posts.run_engagement_by_script, posts.ENGAGEMENT_BY_SCRIPT_SQL),
     (detections.run_image_detection_counts, detections.IMAGE_DETECTION_COUNTS_SQL),
     (detections.run_box_geometry_stats, detections.BOX_GEOMETRY_STATS_SQL),
