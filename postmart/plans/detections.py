@@ -440,7 +440,7 @@ def box_geometry_stats(detections: DataFrame) -> DataFrame:
 
     Boxes are parsed once in a projection; the aggregates take only well-formed
     boxes through conditional expressions.  A row filter on the parsed box would
-    be pushed down and re-parse the text once per reference.
+    be pushed down and re-parse the text once for every use of the box.
     """
     parsed = detections.select("object_class", boxes.parse_box(F.col("box_coordinates")).alias("b"))
     x1, y1, x2, y2 = (F.get(F.col("b"), F.lit(i)) for i in range(4))

@@ -24,7 +24,7 @@ from postmart.plans.staging import CLEANED_MESSAGES_CTE
 from postmart.tables import DETECTED_OBJECTS, RAW_MESSAGES, read_table
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the marts, over the landing tables.
+# Expected-result SQL (DuckDB) for the marts, over the landing tables.
 
 DIM_DATES_SQL = """
 WITH days AS (SELECT DISTINCT CAST(message_date AS DATE) AS full_date FROM raw_messages WHERE message_date IS NOT NULL)

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same tables."""
+"""Comparing Spark results with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

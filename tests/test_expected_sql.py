@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB over the same tables.
+"""Every query with expected-result SQL matches DuckDB over the same tables.
 
 Run on the smallest scale and on the copy with nulls, repeated rows and keys.
 """
@@ -90,7 +90,7 @@ def _con(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("fn,sql", PAIRS, ids=[fn.__name__.removeprefix("run_") for fn, _ in PAIRS])
-def test_matches_reference_sql(spark, data_root, folder, fn, sql):
+def test_matches_expected_sql(spark, data_root, folder, fn, sql):
     tables = os.path.join(data_root, folder)
     assert_same(fn(spark, tables), _con(tables), sql)
 
