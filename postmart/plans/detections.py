@@ -297,13 +297,15 @@ def orphan_images(images: DataFrame, raw: DataFrame) -> DataFrame:
     files = images.select(
         "image_path",
         paths.parent_path(p).alias("folder"),
+        st.rlike("^[0-9]+$").alias("digit_stem"),
         paths.numeric_stem_value(st).alias("ref_id"),
     )
     keys = post_keys(raw)
     unmatched = files.join(
         keys, (files.folder == keys.channel_name) & (files.ref_id == keys.message_id), "left_anti"
     )
-    reason = F.when(F.col("folder").isNull() | F.col("ref_id").isNull(), "not_a_post_name").otherwise("no_post")
+    # A digit stem too long for an id still names a post that does not exist.
+    reason = F.when(F.col("folder").isNull() | ~F.col("digit_stem"), "not_a_post_name").otherwise("no_post")
     return unmatched.select("image_path", reason.alias("reason"))
 
 

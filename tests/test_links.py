@@ -147,3 +147,19 @@ def test_forward_rate_ranks_share_ties(spark):
     )
     got = {r.channel_name: (r.forward_rate, r.rate_rank) for r in posts.channel_forward_rate(facts).collect()}
     assert got == {"f": (1.0, 1), "a": (0.5, 2), "b": (0.5, 2), "c": (0.25, 4), "d": (None, None), "e": (None, None)}
+
+
+def test_orphan_image_reasons(spark):
+    images = spark.createDataFrame(
+        [("c/1.jpg",), ("c/2.jpg",), ("c/x.jpg",), ("3.jpg",), ("c/99999999999999999999999.jpg",), ("d/1.png",)],
+        "image_path string",
+    )
+    raw = spark.createDataFrame([("c", 1), ("d", 2)], "channel_name string, message_id bigint")
+    got = dict(map(tuple, detections.orphan_images(images, raw).collect()))
+    assert got == {
+        "c/2.jpg": "no_post",
+        "c/x.jpg": "not_a_post_name",
+        "3.jpg": "not_a_post_name",
+        "c/99999999999999999999999.jpg": "no_post",
+        "d/1.png": "no_post",
+    }
