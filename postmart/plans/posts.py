@@ -347,53 +347,53 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Warehouse(spark, tables_dir).raw_messages
 
 
-def run_top_posts_by_views(spark, tables_dir, k: int = 10):
+def run_top_posts_by_views(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return top_posts_by_views(_raw(spark, tables_dir), k)
 
 
-def run_media_engagement_lift(spark, tables_dir):
+def run_media_engagement_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return media_engagement_lift(_facts(spark, tables_dir))
 
 
-def run_hourly_posting_profile(spark, tables_dir):
+def run_hourly_posting_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_posting_profile(_facts(spark, tables_dir))
 
 
-def run_monthly_channel_trend(spark, tables_dir):
+def run_monthly_channel_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_channel_trend(_facts(spark, tables_dir))
 
 
-def run_channel_activity_gaps(spark, tables_dir):
+def run_channel_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_activity_gaps(_raw(spark, tables_dir))
 
 
-def run_text_length_buckets(spark, tables_dir):
+def run_text_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_length_buckets(_facts(spark, tables_dir))
 
 
-def run_script_mix_per_channel(spark, tables_dir):
+def run_script_mix_per_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return script_mix_per_channel(_facts(spark, tables_dir))
 
 
-def run_engagement_by_script(spark, tables_dir):
+def run_engagement_by_script(spark: SparkSession, tables_dir: str) -> DataFrame:
     return engagement_by_script(_facts(spark, tables_dir))
 
 
-def run_top_words_per_channel(spark, tables_dir, k: int = 20):
+def run_top_words_per_channel(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return top_words_per_channel(_facts(spark, tables_dir), k)
 
 
-def run_channel_forward_rate(spark, tables_dir):
+def run_channel_forward_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_forward_rate(_facts(spark, tables_dir))
 
 
-def run_new_channels_by_month(spark, tables_dir):
+def run_new_channels_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_channels_by_month(_raw(spark, tables_dir))
 
 
-def run_channel_post_averages(spark, tables_dir):
+def run_channel_post_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return channel_post_averages(_raw(spark, tables_dir))
 
 
-def run_cross_channel_duplicate_text(spark, tables_dir):
+def run_cross_channel_duplicate_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cross_channel_duplicate_text(_facts(spark, tables_dir))
