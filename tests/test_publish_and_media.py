@@ -171,3 +171,20 @@ def test_refresh_can_refuse_to_publish_on_failed_checks(spark):
     counts = dict(map(tuple, refresh.refresh_warehouse(spark, tables, root).collect()))
     assert sink.current_version(spark, root) is not None
     assert counts["fct_messages"] == 1 and counts["dim_channels"] == 2
+
+
+def test_image_store_round_trip(spark):
+    from postmart.sinks.files import store_images
+
+    feed = spark.createDataFrame(
+        [("c", 1, b"\xff\xd8 made-up photo"), ("d", 7, b"\x89PNG made-up photo"), ("d", 8, None)],
+        "channel_name string, id bigint, photo binary",
+    )
+    store = tempfile.mkdtemp(prefix="store-") + "/images"
+    empty = spark.createDataFrame([], "image_path string")
+    store_images(media.store_channel_media(feed, empty), store)
+    stored = spark.read.parquet(store)
+    assert sorted((r.image_path, r.channel_name, r.message_id) for r in stored.collect()) == [
+        ("c/1.jpg", "c", 1), ("d/7.jpg", "d", 7)
+    ]
+    assert media.store_channel_media(feed, stored.select("image_path")).count() == 0
