@@ -2,7 +2,8 @@
 
 Both supported vocabularies split a text before every space that a non-space follows,
 and encode the parts independently.  So a text's ids are the joined ids of its
-space-separated parts, and a cache of parts spares most of the encoding.
+space-separated parts, and a cache of parts spares most of the encoding.  A new part that
+is words, ASCII punctuation and line breaks is put together in the same way.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
-
-import numpy as np
+from array import array
 
 _SPACE_RUN = re.compile(r" \s")
 _PART = re.compile(r" (?=\S)")
+#: Pieces that both vocabularies keep apart: words, punctuation but apostrophes, one line break.
+_PIECE = re.compile(r" ?[^\W\d_]+|[!-&(-/:-@\[-^`{-~]+|\n(?!\s)")
 
 #: Parts kept per Python worker, and the longest part that is kept.
 CACHED_PARTS = 600_000
@@ -36,10 +38,27 @@ class PartEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._cache: dict[str, bytes] = {}
+        self._pieces: dict[str, bytes] = {}
 
     def _encode(self, parts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _encode_new(self, parts: list[str]) -> list[bytes]:
+        """Encode parts that aren't cached, sharing the words that they have in common."""
+        known = self._pieces
+        if len(known) > CACHED_PARTS:
+            known.clear()
+        split = []
+        for part in parts:
+            pieces = _PIECE.findall(part)
+            whole = "".join(pieces) != part or not (
+                part.isascii() or all(piece.isascii() or piece.strip(" ").isalpha() for piece in pieces)
+            )
+            split.append((part,) if whole else pieces)
+        new = list(set().union(*split) - known.keys())
+        known.update(zip(new, self._encode(new), strict=True))
+        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
@@ -52,7 +71,7 @@ class PartEncoder:
             self._cache.clear()
         known = self._cache
         new = list(set().union(*split) - known.keys())
-        fresh = dict(zip(new, self._encode([" " + part for part in new]), strict=True))
+        fresh = dict(zip(new, self._encode_new([" " + part for part in new]), strict=True))
         if any(len(part) > CACHED_LENGTH for part in new):
             known = known | fresh
             self._cache.update((k, v) for k, v in fresh.items() if len(k) <= CACHED_LENGTH)
