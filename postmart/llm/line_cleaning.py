@@ -24,11 +24,12 @@ MOST_LOST = 0.5
 
 #: Phrases of page furniture and legal boilerplate, matched in lower case.
 BOILERPLATE = (
-    r"cookie policy|privacy policy|terms of (use|service)|all rights reserved|sign (up|in) (now|here|to)|"
-    r"subscribe to our|enable javascript|skip to (main )?content|lorem ipsum|click here|licensed under the"
+    r"\b(?:cookie policy|privacy policy|terms of (?:use|service)|all rights reserved|sign (?:up|in) (?:now|here|to)|"
+    r"subscribe to our|enable javascript|skip to (?:main )?content|lorem ipsum|click here|licensed under the)"
 )
-#: A line that ends like a sentence, maybe inside quotes or brackets.
-SENTENCE_END = r"""[.!?…。！？:;]["'”’»)\]]*\s*$"""
+#: Characters that end a sentence, and those that may follow them.
+SENTENCE_ENDS = ".!?…。！？:;"
+CLOSERS = WHITE + "\"'”’»)]"
 
 
 def let(value: Column, body) -> Column:
@@ -57,12 +58,14 @@ def _repeated_words(tokens: Column) -> Column:
     )
 
     def repeated(ordered: Column) -> Column:
-        same = lambda one, at: one["hash"] == F.get(ordered, at)["hash"]
-        again = F.filter(ordered, lambda one, at: F.coalesce(same(one, at + 1), F.lit(False)) | F.coalesce((at > 0) & same(one, at - 1), F.lit(False)))
-        return F.array_sort(F.transform(again, lambda one: one["at"]))
+        # Beyond the ends there is no neighbour: the comparison is null, which counts as false.
+        again = F.filter(ordered, lambda one, at: (
+            (one["hash"] == F.get(ordered, at + 1)["hash"]) | (one["hash"] == F.get(ordered, at - 1)["hash"])
+        ))
+        return F.sort_array(F.transform(again, lambda one: one["at"]))
 
     covered = let(
-        let(F.array_sort(windows), repeated),
+        let(F.sort_array(windows), repeated),
         lambda places: F.aggregate(
             F.transform(places, lambda place, at: F.least(F.lit(3), F.coalesce(F.get(places, at + 1) - place, F.lit(3)))),
             F.lit(0).cast("long"), lambda total, part: total + part,
@@ -73,16 +76,15 @@ def _repeated_words(tokens: Column) -> Column:
 
 def bad_line(line: Column) -> Column:
     """Whether a line with at least one word fails a rule."""
-    size = _visible_length(line)
-    letters = F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))
-    capitals = F.length(F.regexp_replace(line, r"[^\p{Lu}]+", ""))
-    return (
-        (_count_of(line, "|") * 20 > size)
-        | (_count_of(line, SYMBOLS) * 5 > size)
-        | ((letters >= 10) & (capitals * 10 > letters * 7))
-        | F.lower(line).rlike(BOILERPLATE)
-        | (~line.rlike(SENTENCE_END) & (size < 25))
-    )
+    lower = F.lower(line)
+    last = F.substring(F.rtrim(line, F.lit(CLOSERS)), -1, 1)
+    return let(_visible_length(line), lambda size: (
+        (_count_of(line, SYMBOLS) * 5 > size)
+        | (_count_of(line, "|") * 20 > size)
+        | ((size < 25) & ((last == "") | (F.instr(F.lit(SENTENCE_ENDS), last) == 0)))
+        | ((size >= 10) & (F.upper(line) == line) & (lower != line))
+        | lower.rlike(BOILERPLATE)
+    ))
 
 
 def measure(text: Column) -> Column:
