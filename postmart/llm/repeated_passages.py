@@ -52,7 +52,9 @@ def anchor_positions(bounds: np.ndarray) -> np.ndarray:
 
 def _groups(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Runs of equal values in a sorted array."""
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else []
+    if not len(keys):
+        return
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     for low, high in zip(starts, [*starts[1:], len(keys)], strict=True):
         yield int(keys[low]), slice(low, high)
 

@@ -77,11 +77,11 @@ def _matches(text: Column, pattern: str, group: int, rank: int, kind: str) -> Co
 
 def known_spans(text: Column) -> Column:
     """Spans of the known shapes, by start and then kind."""
-    found = [
-        F.filter(_matches(text, pattern, group, rank, kind), lambda span, least=least: F.length(span["value"]) >= least)
-        for rank, (kind, (pattern, group, least)) in enumerate(KNOWN.items())
-    ]
-    return F.array_sort(F.concat(*found))
+    def long_enough(rank: int, kind: str) -> Column:
+        pattern, group, least = KNOWN[kind]
+        return F.filter(_matches(text, pattern, group, rank, kind), lambda span: F.length(span["value"]) >= least)
+
+    return F.array_sort(F.concat(*(long_enough(rank, kind) for rank, kind in enumerate(KNOWN))))
 
 
 def _total(values: Column) -> Column:
