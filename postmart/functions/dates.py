@@ -65,4 +65,4 @@ def utc_wall_clock(ts) -> Column:
 
 def lake_time_text(ts) -> Column:
     """Render an instant as the lake does: 'YYYY-MM-DD HH:MM:SS+00:00' in UTC."""
-    return F.concat(F.date_format(utc_wall_clock(ts), "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00"))
+    return F.concat(F.substring(utc_wall_clock(ts).cast("string"), 1, 19), F.lit("+00:00"))

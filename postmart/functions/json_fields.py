@@ -98,3 +98,17 @@ def string_like(x: Column) -> Column:
 
 def boolean_like(x: Column) -> Column:
     return is_json_null(x) | (json_type(x) == "BOOLEAN")
+
+
+def json_value(body: Column, value_type: str) -> Column:
+    """Parse a whole text as one JSON value of the given type.
+
+    The text is read as the first member of an object whose second member closes it.  Text
+    cut short, or with anything after the value, breaks that object (see :func:`whole_value`).
+    """
+    return F.from_json(F.concat(F.lit('{"value":'), body, F.lit(',"end":1}')), f"value {value_type}, end int")
+
+
+def whole_value(parsed: Column) -> Column:
+    """Whether the text of a :func:`json_value` was exactly one JSON value."""
+    return F.coalesce(parsed["end"] == 1, F.lit(False))

@@ -58,5 +58,5 @@ def detection_post_ref(path) -> tuple[Column, Column, Column]:
 
 def scrape_day(path) -> Column:
     """The scrape day of a lake file: the first date-named folder in its path."""
-    text = F.regexp_extract(_col(path), "(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 2)
+    text = F.regexp_extract(_col(path), "(^|/)(scrape_date=)?([0-9]{4}-[0-9]{2}-[0-9]{2})/", 3)
     return F.when(text != "", text).try_cast("date")

@@ -1,53 +1,24 @@
 """Dense sequence numbers over a total order, computed without a single-task window.
 
-``row_number() OVER (ORDER BY ...)`` with no partition moves every row into one
-task.  Instead the order keys are range-partitioned and sorted, each partition's
-row count is taken, and a key's number is its position inside its partition plus
-the rows of all earlier partitions.  Only one small row per partition is
-gathered; the per-partition offsets are broadcast back.
-
-Both passes must see the same partitions.  They are planned over a frame of the
-order keys alone, so the two branches share one range exchange (Spark reuses an
-identical exchange within a plan, and a user-given partition count is never
-coalesced by adaptive execution).  If exchange reuse is switched off, the sorted
-keys are checkpointed to the shared checkpoint folder instead.
+``row_number() OVER (ORDER BY ...)`` with no partition moves every row into one task.
+Instead the rows are range-partitioned and sorted by the keys, and written with their
+partition and position.  A row's number is its position plus the rows of all earlier
+partitions, which are counted from the written table; only that one small row per partition is
+gathered and broadcast.  What is numbered is exactly what was written, so the input may even
+give other rows when it is computed again.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postmart.session import ensure_checkpoint_dir
+from postmart.session import new_work_dir
 
 _PID = "__seq_pid"
 _POS = "__seq_pos"
 
 
-def _number_keys(keys_df: DataFrame, keys: list[str], name: str, first: Column, n: int) -> DataFrame:
-    spark = keys_df.sparkSession
-    order = [F.col(k).asc_nulls_last() for k in keys]
-    ordered = keys_df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ordered = ordered.withColumn(_PID, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - (F.col(_PID).cast("long") * F.lit(1 << 33))
-    )
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        ensure_checkpoint_dir(spark)
-        ordered = ordered.checkpoint(eager=True)
-    sizes = ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__seq_n"))
-    offsets = sizes.select(
-        _PID,
-        (F.sum("__seq_n").over(Window.orderBy(_PID)) - F.col("__seq_n")).alias("__seq_offset"),
-    )
-    return (
-        ordered.join(F.broadcast(offsets), _PID)
-        .withColumn(name, (first + F.col("__seq_offset") + F.col(_POS)).cast("long"))
-        .drop(_PID, _POS, "__seq_offset")
-    )
-
-
 def with_sequence_id(
     df: DataFrame,
     keys: list[str],
@@ -57,21 +28,25 @@ def with_sequence_id(
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... in ascending order of ``keys`` (NULLs last).
 
-    The keys must be unique per row, so the numbering is the same at any
-    partitioning and on every rerun.  ``start`` may be a literal or a scalar
-    subquery column such as ``df.select(max(x) + 1).scalar()``.
+    With keys that are unique per row, the numbering is the same at any partitioning and on
+    every rerun.  ``start`` may be a literal or a scalar subquery column such as
+    ``df.select(max(x) + 1).scalar()``.
     """
     spark = df.sparkSession
-    # The range exchange keeps its partition count (adaptive execution never
-    # coalesces a user-given count), so it is not set beyond twice the cores.
-    n = num_partitions or min(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism
+    order = [F.col(k).asc_nulls_last() for k in keys]
+    ordered = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    placed = ordered.sortWithinPartitions(*order).withColumn(_PID, F.spark_partition_id()).withColumn(
+        _POS, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)
+    )
+    path = new_work_dir(spark, "numbered-rows")
+    placed.write.parquet(path)
+    written = spark.read.schema(placed.schema).parquet(path)
+    offsets = written.groupBy(_PID).agg(F.count(F.lit(1)).alias("__seq_n")).select(
+        _PID, (F.sum("__seq_n").over(Window.orderBy(_PID)) - F.col("__seq_n")).alias("__seq_offset")
     )
     first = start if isinstance(start, Column) else F.lit(start)
-    numbered = _number_keys(df.select(*keys), keys, name, first, n)
-    if set(df.columns) == set(keys):
-        return numbered
-    # The numbers travel back to the full rows on the (unique) keys.
-    renamed = numbered.select(*[F.col(k).alias(f"__seq_key{i}") for i, k in enumerate(keys)], name)
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__seq_key{i}")) for i, k in enumerate(keys)])
-    return df.join(renamed, cond).drop(*[f"__seq_key{i}" for i in range(len(keys))])
+    return (
+        written.join(F.broadcast(offsets), _PID)
+        .withColumn(name, (first + F.col("__seq_offset") + F.col(_POS)).cast("long"))
+        .select(*df.columns, name)
+    )

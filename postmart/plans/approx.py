@@ -1,7 +1,7 @@
 """Approximate statistics with stated error bounds.
 
 Quantiles use Spark's mergeable quantile sketch (``percentile_approx``) and
-distinct counts use HyperLogLog++ (``approx_count_distinct``); both combine on the
+distinct counts use HyperLogLog sketches (``hll_sketch_agg``); both combine on the
 map side, so a channel holding a third of all posts is summarized in pieces.
 """
 
@@ -17,8 +17,9 @@ from postmart.tables import DETECTED_OBJECTS, read_table
 
 # Rank error of the quantile sketch is n / QUANTILE_ACCURACY, well inside 1% of n.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch; 5% is five deviations.
-DISTINCT_RSD = 0.01
+# Registers (as a power of two) of the distinct-count sketch: under 1% error at any count,
+# and exact for small ones.
+DISTINCT_SKETCH_BITS = 14
 # Words making up at least this share of all caption words are reported.
 HEAVY_HITTER_SHARE = 0.01
 
@@ -59,12 +60,12 @@ SELECT * FROM c WHERE est_occurrences >= 0.01 * (SELECT sum(est_occurrences) FRO
 """
 
 
-def approx_distinct_posts_per_channel(raw: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_posts_per_channel(raw: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Per channel: estimated distinct message ids; repeated loads do not raise it."""
     return (
         raw.where(F.col("channel_name").isNotNull())
         .groupBy("channel_name")
-        .agg(F.approx_count_distinct("message_id", rsd).cast("double").alias("est_distinct_posts"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("message_id", sketch_bits)).cast("double").alias("est_distinct_posts"))
     )
 
 

@@ -21,6 +21,8 @@ from postmart.operators.replicate import replicate_rows
 from postmart.operators.substring_join import explode_integer_texts
 from postmart.plans import staging
 from postmart.plans.staging import CLEANED_MESSAGES_CTE
+from postmart.session import new_work_dir
+from postmart.sinks.tables import PublishedTables, commit_version, new_version_id, write_version_table
 from postmart.tables import DETECTED_OBJECTS, RAW_MESSAGES, read_table
 
 # ---------------------------------------------------------------------------
@@ -227,21 +229,30 @@ class Warehouse:
         return replicate_rows(self.image_enrichment_weighted, "n_facts")
 
 
+def publish(spark: SparkSession, mart: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    """Replace a mart's table in full by a new committed version, and return what was written."""
+    root = root or new_work_dir(spark, "marts")
+    version = new_version_id()
+    write_version_table(mart, root, version, table)
+    commit_version(spark, root, version)
+    return PublishedTables(spark, root).read(table)
+
+
 def run_dim_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Warehouse(spark, tables_dir).dim_channels
+    return publish(spark, Warehouse(spark, tables_dir).dim_channels, "dim_channels")
 
 
 def run_dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Warehouse(spark, tables_dir).dim_dates
+    return publish(spark, Warehouse(spark, tables_dir).dim_dates, "dim_dates")
 
 
 def run_fct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Warehouse(spark, tables_dir).fct_messages
+    return publish(spark, Warehouse(spark, tables_dir).fct_messages, "fct_messages")
 
 
 def run_fct_channel_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Warehouse(spark, tables_dir).fct_channel_engagement
+    return publish(spark, Warehouse(spark, tables_dir).fct_channel_engagement, "fct_channel_engagement")
 
 
 def run_fct_image_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Warehouse(spark, tables_dir).fct_image_enrichment
+    return publish(spark, Warehouse(spark, tables_dir).fct_image_enrichment, "fct_image_enrichment")

@@ -62,7 +62,8 @@ def latest_posts_per_channel(feed: DataFrame, n: int = SCRAPE_LIMIT) -> DataFram
 
 def scrape_feed_to_lake(feed: DataFrame, scrape_day: dt.date = DEFAULT_SCRAPE_DAY, n: int = SCRAPE_LIMIT) -> DataFrame:
     """The day's lake records from a feed pull, with the scraper's defaults."""
-    kept = latest_posts_per_channel(feed, n)
+    # Only whether there is a photo matters here, so its bytes are dropped before the ranking.
+    kept = latest_posts_per_channel(feed.withColumn("photo", F.col("photo").isNotNull()), n)
     return kept.select(
         F.lit(scrape_day).cast("date").alias("scrape_date"),
         "channel_name",
@@ -71,7 +72,7 @@ def scrape_feed_to_lake(feed: DataFrame, scrape_day: dt.date = DEFAULT_SCRAPE_DA
         F.coalesce(F.col("text"), F.lit("")).alias("message_text"),
         F.coalesce(F.col("views"), F.lit(0)).cast("int").alias("views"),
         F.coalesce(F.col("forwards"), F.lit(0)).cast("int").alias("forwards"),
-        F.col("photo").isNotNull().alias("has_media"),
+        F.col("photo").alias("has_media"),
     )
 
 
@@ -148,13 +149,5 @@ def run_latest_posts_per_channel(spark: SparkSession, tables_dir: str, n: int =
     return latest_posts_per_channel(read_table(spark, tables_dir, FEED_POSTS), n)
 
 
-def run_scrape_feed_to_lake(spark: SparkSession, tables_dir: str, scrape_day: dt.date = DEFAULT_SCRAPE_DAY) -> DataFrame:
-    return scrape_feed_to_lake(read_table(spark, tables_dir, FEED_POSTS), scrape_day)
-
-
-def run_store_channel_media(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_channel_media(read_table(spark, tables_dir, FEED_POSTS), read_table(spark, tables_dir, IMAGE_FILES))
-
-
 def run_list_channel_images(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     return list_channel_images(read_table(spark, tables_dir, IMAGE_FILES), folder)

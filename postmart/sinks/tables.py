@@ -2,10 +2,10 @@
 
 * ``append``: one write job; Spark's commit protocol makes a failed job leave
   nothing behind, so a failed run appends nothing.
-* ``publish_version`` / ``read_published``: a set of tables is written under a
+* ``commit_version`` / ``PublishedTables``: a set of tables is written under a
   new version folder, then a small commit marker names that version.  Readers
-  always resolve the newest committed version, so they see either all old or all
-  new tables; a run stopped midway leaves no marker and the previous version in
+  resolve the newest committed version once and read all tables from it, so they see
+  either all old or all new tables; a run stopped midway leaves no marker and the previous version in
   place, and rerunning simply writes a new version.
 """
 
@@ -63,8 +63,22 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return max(names) if names else None
 
 
+class PublishedTables:
+    """The tables of one committed version, fixed when the reader is opened.
+
+    Later commits don't change what it reads, so its tables always fit together.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        version = current_version(spark, root)
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {root}")
+        self.spark, self.root, self.version = spark, root, version
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(version_path(self.root, self.version, table))
+
+
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(version_path(root, version, table))
+    """One table of the newest version.  To read several that fit together, open ``PublishedTables``."""
+    return PublishedTables(spark, root).read(table)

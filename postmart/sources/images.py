@@ -28,6 +28,15 @@ def scan_image_folder(spark: SparkSession, folder: str, recursive: bool = False)
     )
 
 
+def is_listed_image(path: Column, folder: str | None = None) -> Column:
+    """Whether the detector reads an image: directly in ``folder`` (default: in any top-level folder)."""
+    if folder is None:
+        inside = path.rlike("^[^/]+/[^/]+$")
+    else:
+        inside = path.contains("/") & (F.regexp_extract(path, "^(.*)/[^/]*$", 1) == F.lit(folder.rstrip("/")))
+    return inside & is_image_name(path)
+
+
 def list_images(images: DataFrame, folder: str | None = None) -> DataFrame:
     """Image files directly inside ``folder`` (default: inside any top-level folder).
 
@@ -36,10 +45,6 @@ def list_images(images: DataFrame, folder: str | None = None) -> DataFrame:
     """
     path = F.col("image_path")
     folder_part = F.regexp_extract(path, "^(.*)/[^/]*$", 1)
-    if folder is None:
-        inside = path.rlike("^[^/]+/[^/]+$")
-    else:
-        inside = path.contains("/") & (folder_part == F.lit(folder.rstrip("/")))
-    return images.where(inside & is_image_name(path)).select(
+    return images.where(is_listed_image(path, folder)).select(
         "image_path", folder_part.alias("folder"), F.length("content").cast("long").alias("n_bytes")
     )

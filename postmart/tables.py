@@ -72,21 +72,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Use every core for heavy per-row work when the rows arrive in too few partitions.
-
-    A small table stored as one Parquet row group is a single task however much
-    per-row work follows (splitting captions, parsing paths).  Such input is
-    spread round-robin before that work; filters and column pruning still reach
-    the scan.  A large table already has at least one partition per core and is
-    left untouched, so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+def _status(spark: SparkSession, path: str):
+    """The file system's entry for a path, or None if nothing is there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from tests.helpers import assert_same, duck
 from postmart.plans import approx, detections, loads, marts, media, posts, quality, refresh, reports, snapshots, staging
+from postmart.sinks import files, landing
 from postmart.streaming import aggregates
 
 PAIRS = [
@@ -26,10 +27,10 @@ PAIRS = [
     (reports.run_classification_distribution, reports.CLASSIFICATION_DISTRIBUTION_SQL),
     (quality.run_not_null_violations, quality.NOT_NULL_VIOLATIONS_SQL),
     (quality.run_engagement_quality_checks, quality.ENGAGEMENT_QUALITY_CHECKS_SQL),
-    (loads.run_ingest_chat_export, loads.INGEST_CHAT_EXPORT_SQL),
+    (landing.run_ingest_chat_export, loads.INGEST_CHAT_EXPORT_SQL),
     (loads.run_export_parse_report, loads.EXPORT_PARSE_REPORT_SQL),
     (loads.run_load_row_counts, loads.LOAD_ROW_COUNTS_SQL),
-    (loads.run_load_lake_snapshots, loads.LOAD_LAKE_SNAPSHOTS_SQL),
+    (landing.run_load_lake_snapshots, loads.LOAD_LAKE_SNAPSHOTS_SQL),
     (loads.run_lake_file_errors, loads.LAKE_FILE_ERRORS_SQL),
     (loads.run_lake_landing_rows, loads.LAKE_LANDING_ROWS_SQL),
     (loads.run_feed_to_raw_messages, loads.FEED_TO_RAW_MESSAGES_SQL),
@@ -72,8 +73,8 @@ PAIRS = [
     (detections.run_class_cooccurrence, detections.CLASS_COOCCURRENCE_SQL),
     (detections.run_detection_rerun_duplicates, detections.DETECTION_RERUN_DUPLICATES_SQL),
     (media.run_latest_posts_per_channel, media.LATEST_POSTS_PER_CHANNEL_SQL),
-    (media.run_scrape_feed_to_lake, media.SCRAPE_FEED_TO_LAKE_SQL),
-    (media.run_store_channel_media, media.STORE_CHANNEL_MEDIA_SQL),
+    (files.run_scrape_feed_to_lake, media.SCRAPE_FEED_TO_LAKE_SQL),
+    (files.run_store_channel_media, media.STORE_CHANNEL_MEDIA_SQL),
     (media.run_list_channel_images, media.LIST_CHANNEL_IMAGES_SQL),
     (refresh.run_refresh_warehouse, refresh.REFRESH_WAREHOUSE_SQL),
     (aggregates.run_streaming_channel_engagement, aggregates.STREAMING_CHANNEL_ENGAGEMENT_SQL),

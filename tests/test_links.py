@@ -114,17 +114,6 @@ def test_exact_link_by_folder_and_id(spark):
     assert got == [(1, "a"), (1, "a"), (2, "b"), (3, "vol2")]
 
 
-def test_sequence_ids_without_exchange_reuse(spark):
-    df = spark.createDataFrame([(f"c{i:03d}", i) for i in range(50)], "name string, v int").repartition(5)
-    before = spark.conf.get("spark.sql.exchange.reuse")
-    try:
-        spark.conf.set("spark.sql.exchange.reuse", "false")
-        got = sorted((r.seq, r.name) for r in with_sequence_id(df, ["name"], "seq", start=101, num_partitions=4).collect())
-    finally:
-        spark.conf.set("spark.sql.exchange.reuse", before)
-    assert got == [(101 + i, f"c{i:03d}") for i in range(50)]
-
-
 def test_sequence_ids_dense_when_range_bounds_are_sampled(spark):
     # 200,000 keys in 6 input partitions: the range partitioner samples a few
     # hundred keys, so both passes must share one exchange to agree on bounds.

@@ -6,6 +6,8 @@ All file bodies here are made up for the test, some deliberately truncated.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from postmart.plans import loads, snapshots
 
 EXPORT_SCHEMA = "file_path string, channel_name string, body string"
@@ -133,16 +135,47 @@ def test_posts_table_merges_batches_idempotently_in_scrape_day_order(spark):
     assert [(r[1], r[4], r[7]) for r in first] == [(1, 9, dt.date(2026, 1, 3)), (2, 7, dt.date(2026, 1, 1))]
 
 
-def test_large_export_bodies_load_through_the_entry_reader(spark):
-    from postmart.sources import exports
+def test_only_one_whole_json_value_is_a_valid_body(spark):
+    from postmart.sources import exports, lake
+
+    good = '{"messages": [{"id": 1, "type": "message"}]}'
+    repeated = '{"messages": [{"id": 1, "type": "message"}, {"id": 2, "id": 3, "type": "message"}]}'
+    bodies = [good, good + " junk", good + good, good[:-4], "\ufeff" + good, '{"name": "y"}', '{"messages": 5}', repeated]
+    report = sorted(exports.parse_report(_export(spark, bodies)).collect(), key=lambda r: r.file_path)
+    assert [r.status for r in report] == ["ok", "unparseable", "unparseable", "unparseable", "unparseable", "no_messages", "no_messages", "ok"]
+    assert (report[-1].entries, report[-1].kept, report[-1].skipped) == (2, 1, 1)
+    files = _lake(spark, [(f"lake/2026-01-01/{n}.json", body) for n, body in enumerate(["[]", "[] junk", "{}", "[", "\ufeff[]"])])
+    problems = {r.file_path[-6]: r.problem for r in lake.file_problems(files).collect()}
+    assert problems == {"1": "unparseable", "2": "not_array", "3": "unparseable", "4": "unparseable"}
+
+
+def test_written_snapshots_load_like_any_lake_file(spark):
+    import tempfile
 
-    entries = [{"id": i, "type": "message", "text": ["a", {"type": "bold", "text": "b"}], "views": None} for i in range(5)]
-    body = json.dumps({"name": "x", "messages": entries})
-    files = _export(spark, [body, '{"messages": [', '{"name": "y"}'])
-    # With a tiny limit every body takes the entry-by-entry path.
-    assert exports.parsed(files, whole_parse_limit=10).where("valid").count() == 1
-    whole = sorted(tuple(r) for r in exports.export_messages(files).collect())
-    streamed = sorted(tuple(r) for r in exports.export_messages(files, whole_parse_limit=10).collect())
-    assert streamed == whole and len(whole) == 5
-    report = sorted(exports.parse_report(files).collect(), key=lambda r: r.file_path)
-    assert [r.status for r in report] == ["ok", "unparseable", "no_messages"]
+    from postmart.plans.media import scrape_feed_to_lake
+    from postmart.sinks.files import write_lake_snapshots
+    from postmart.sources import lake
+    from postmart.sources.files import read_text_files
+
+    feed = spark.createDataFrame(
+        [("a", 1, dt.datetime(2026, 3, 29, 2, 30), "one\ntwo", 5, None, b"x"), ("a", 2, dt.datetime(2026, 3, 29, 4), None, None, 1, None),
+         ("b", 1, dt.datetime(2026, 3, 29, 5), "three", 7, 2, None)],
+        "channel_name string, id bigint, date timestamp, text string, views int, forwards int, photo binary",
+    )
+    root = tempfile.mkdtemp(prefix="lake-loop-")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        records = scrape_feed_to_lake(feed, dt.date(2026, 3, 30))
+        stamp = feed.select(F.unix_seconds("date")).first()[0]
+        first = records.where("channel_name = 'a' AND message_id = 1").first()
+        assert first.message_date == dt.datetime.fromtimestamp(stamp, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S+00:00")
+        write_lake_snapshots(records, root)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    files = read_text_files(spark, root, "*.json")
+    assert lake.file_problems(files).count() == 0
+    assert {r.scrape_day for r in lake.records(files).collect()} == {dt.date(2026, 3, 30)}
+    loaded = lake.accepted_records(files).select(*lake.snapshot_columns(F.col("record"))).collect()
+    assert sorted((r.channel_name, r.message_id, r.message_text, r.views, r.has_media) for r in loaded) == [
+        ("a", 1, "one\ntwo", 5, True), ("a", 2, "", 0, False), ("b", 1, "three", 7, False)]

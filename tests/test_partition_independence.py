@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from postmart.plans import detections, marts, posts, reports, snapshots
+from postmart.sinks import landing
+from postmart.plans import marts, posts, reports, snapshots
 
 QUERIES = [
     marts.run_dim_channels,
@@ -16,7 +17,7 @@ QUERIES = [
     snapshots.run_merge_latest_posts,
     posts.run_channel_forward_rate,
     posts.run_top_words_per_channel,
-    detections.run_append_detections,
+    landing.run_append_detections,
 ]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postmart.plans import staging
 from postmart.plans.marts import fct_image_enrichment
+from postmart.sources.files import stream_table_rows
 from postmart.streaming import aggregates, enrichment, ingest
 from postmart.tables import (
     DETECTED_OBJECTS_SCHEMA,
@@ -157,6 +158,37 @@ def test_file_backlog_is_worked_off_in_bounded_batches(spark):
             json.dump([rec], fh)
     files = stream_text_files(spark, f"{root}/lake", glob="*.json", max_files_per_trigger=2)
     ingest.start_lake_ingest(files, f"{root}/out", f"{root}/bad", f"{root}/ckpt").awaitTermination()
-    batches = {r.ingest_batch for r in spark.read.parquet(f"{root}/out").select("ingest_batch").collect()}
+    batches = {r.load_id for r in spark.read.parquet(f"{root}/out").select("load_id").collect()}
     assert len(batches) == 3
     assert ingest.read_landing(spark, f"{root}/out").count() == 5
+
+
+def test_streams_read_a_table_of_one_file_and_a_folder_of_files_alike(spark, data_root):
+    single = os.path.join(data_root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="folder-table-")
+    raw = spark.read.parquet(f"{single}/raw_messages.parquet")
+    raw.repartition(3).write.parquet(f"{folder}/raw_messages.parquet")
+    got = aggregates.run_streaming_channel_engagement(spark, folder)
+    want = aggregates.run_streaming_channel_engagement(spark, single)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str) != []
+
+
+def test_streams_and_batch_loads_share_one_table(spark):
+    from postmart.sinks.landing import load_chat_exports
+
+    root = tempfile.mkdtemp(prefix="shared-table-")
+    when = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    export = json.dumps({"messages": [{"id": i, "type": "message", "text": "a"} for i in range(5)]})
+    record = {"message_id": 9, "channel_name": "c", "message_date": "2026-01-01 08:00:00+00:00",
+              "message_text": "t", "views": 1, "forwards": 0, "has_media": True}
+    exports = spark.createDataFrame([("e/1.json", "c", when, export)], EXPORT_FILE_ROW_SCHEMA)
+    exports.write.parquet(f"{root}/in/export_files.parquet")
+    spark.createDataFrame([("l/2026-01-01/c.json", when, json.dumps([record] * 3))], FILE_ROW_SCHEMA).write.parquet(f"{root}/in/lake_files.parquet")
+    for _ in range(2):  # the second pass finds nothing new
+        files = stream_table_rows(spark, f"{root}/in", "export_files", EXPORT_FILE_ROW_SCHEMA)
+        ingest.start_export_ingest(files, f"{root}/out", f"{root}/bad", f"{root}/ck-exports").awaitTermination()
+        files = stream_table_rows(spark, f"{root}/in", "lake_files", FILE_ROW_SCHEMA)
+        ingest.start_lake_ingest(files, f"{root}/out", f"{root}/bad", f"{root}/ck-lake").awaitTermination()
+    assert ingest.read_landing(spark, f"{root}/out").count() == 8
+    load_chat_exports(exports, f"{root}/out")
+    assert ingest.read_landing(spark, f"{root}/out").count() == 13
