@@ -114,8 +114,9 @@ def read_store(spark: SparkSession, path: str, end_id: int = 2) -> DataFrame:
             for row in range(batch.num_rows):
                 (block,) = batch.slice(row, 1).to_pylist()
                 grammar = block_grammar(block)
-                ids = expand(grammar.symbols, grammar)
-                ids = np.where(ids == BARRIER, np.uint32(end_id), ids).astype("<u4").tobytes()
+                ids = expand(grammar.symbols, grammar).copy()
+                ids[ids == BARRIER] = end_id
+                ids = memoryview(ids.astype("<u4", copy=False)).cast("B")
                 ends = np.array(block["doc_ends"])
                 starts = np.concatenate([[0], ends[:-1]])
                 sums = [ids_crc32(ids[4 * a : 4 * b]) for a, b in zip(starts, ends, strict=True)]

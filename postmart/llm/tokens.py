@@ -52,13 +52,16 @@ class PartEncoder:
         split = []
         for part in parts:
             pieces = _PIECE.findall(part)
+            if len(pieces) == 1:
+                split.append((part,))
+                continue
             whole = "".join(pieces) != part or not (
                 part.isascii() or all(piece.isascii() or piece.strip(" ").isalpha() for piece in pieces)
             )
             split.append((part,) if whole else pieces)
         new = list(set().union(*split) - known.keys())
         known.update(zip(new, self._encode(new), strict=True))
-        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
+        return [known[pieces[0]] if len(pieces) == 1 else b"".join([known[piece] for piece in pieces]) for pieces in split]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
@@ -94,6 +97,6 @@ def encoder(path: str) -> PartEncoder:
     return _ENCODERS[path]
 
 
-def ids_crc32(ids: bytes) -> int:
+def ids_crc32(ids: bytes | memoryview) -> int:
     """Unsigned crc32 of ids stored as little-endian unsigned 32-bit integers."""
     return zlib.crc32(ids)
