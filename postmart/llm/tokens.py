@@ -17,6 +17,7 @@ _SPACE_RUN = re.compile(r" \s")
 _PART = re.compile(r" (?=\S)")
 #: Pieces that both vocabularies keep apart: words, punctuation but apostrophes, one line break.
 _PIECE = re.compile(r" ?[^\W\d_]+|[!-&(-/:-@\[-^`{-~]+|\n(?!\s)")
+_MARKS = frozenset(".,;:!?")
 
 #: Parts kept per Python worker, and the longest part that is kept.
 CACHED_PARTS = 600_000
@@ -51,6 +52,13 @@ class PartEncoder:
             known.clear()
         split = []
         for part in parts:
+            # Most new parts are a word, or a word and one mark: no pattern is needed for those.
+            if part[1:].isalpha():
+                split.append((part,))
+                continue
+            if part[-1] in _MARKS and part[1:-1].isalpha():
+                split.append((part[:-1], part[-1]))
+                continue
             pieces = _PIECE.findall(part)
             if len(pieces) == 1:
                 split.append((part,))
