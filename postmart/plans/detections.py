@@ -337,11 +337,11 @@ def media_posts_without_detections(raw: DataFrame, detections: DataFrame) -> Dat
 
 def detection_class_by_channel(detections: DataFrame, raw: DataFrame) -> DataFrame:
     """Per channel folder known to the posts and object class: detections and mean confidence."""
-    refs = _refs(detections)
-    known = refs.join(channel_names(raw), refs.folder == F.col("channel_name"), "left_semi")
-    return known.groupBy(F.col("folder").alias("channel_name"), "object_class").agg(
+    per_folder = _refs(detections).groupBy(F.col("folder").alias("channel_name"), "object_class").agg(
         F.count(F.lit(1)).alias("detections"), F.avg("confidence").alias("avg_confidence")
     )
+    # Joined after the grouping, so a busy folder is a few rows here.
+    return per_folder.join(channel_names(raw), "channel_name", "left_semi")
 
 
 def detections_per_post(detections: DataFrame, raw: DataFrame) -> DataFrame:

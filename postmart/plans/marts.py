@@ -247,7 +247,16 @@ def run_dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_fct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish(spark, Warehouse(spark, tables_dir).fct_messages, "fct_messages")
+    """Write the channel dimension, then the facts keyed by it, and commit both together.
+
+    Spark knows the size of a written dimension, so it needn't shuffle the posts to join it.
+    """
+    w = Warehouse(spark, tables_dir)
+    root, version = new_work_dir(spark, "marts"), new_version_id()
+    channels = spark.read.parquet(write_version_table(w.dim_channels, root, version, "dim_channels"))
+    write_version_table(fct_messages(w.stg_cleaned_messages, channels), root, version, "fct_messages")
+    commit_version(spark, root, version)
+    return PublishedTables(spark, root).read("fct_messages")
 
 
 def run_fct_channel_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postmart.plans.loads import _LAKE_RECORDS_CTE
+from postmart.session import new_work_dir
 from postmart.sinks import tables as sink
 from postmart.sources import lake
 from postmart.tables import LAKE_FILES, MESSAGE_COLUMNS, RAW_MESSAGES, read_table
@@ -98,10 +99,9 @@ def dedupe_latest_snapshot(raw: DataFrame) -> DataFrame:
     (NULL lowest), and how many copies there were."""
     # Counters decide; remaining ties go to the latest date, then text, then flag,
     # so the chosen copy is the same on every run.
-    order = ["views", "forwards", "message_date", "message_text", "has_media"]
-    rank = F.struct(*[x for c in order for x in (F.col(c).isNotNull(), F.col(c))])
-    row = F.struct(*[c for c in MESSAGE_COLUMNS if c not in KEY])
-    best = _keyed(raw).groupBy(*KEY).agg(F.max_by(row, rank).alias("best"), F.count(F.lit(1)).alias("copies"))
+    # The row is its own rank (NULL is lowest), so each caption is carried once.
+    row = F.struct("views", "forwards", "message_date", "message_text", "has_media")
+    best = _keyed(raw).groupBy(*KEY).agg(F.max(row).alias("best"), F.count(F.lit(1)).alias("copies"))
     return best.select(
         "channel_name", "message_id",
         "best.message_date", "best.message_text", "best.views", "best.forwards", "best.has_media",
@@ -147,8 +147,9 @@ def snapshot_records(files: DataFrame) -> DataFrame:
 
 
 def _post_state() -> Column:
+    """A post's row, led by its apply order: the greatest one is the latest."""
     return F.struct(
-        "message_date", "message_text", "views", "forwards", "has_media", "scrape_day", "applied"
+        "applied", "message_date", "message_text", "views", "forwards", "has_media", "scrape_day"
     )
 
 
@@ -160,7 +161,7 @@ def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     late still yields scrape-day order.
     """
     rows = batch if state is None else state.unionByName(batch)
-    latest = rows.groupBy(*KEY).agg(F.max_by(_post_state(), F.col("applied")).alias("s"))
+    latest = rows.groupBy(*KEY).agg(F.max(_post_state()).alias("s"))
     return latest.select(*KEY, "s.message_date", "s.message_text", "s.views", "s.forwards", "s.has_media",
                          "s.scrape_day", "s.applied")
 
@@ -195,13 +196,6 @@ def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
                          F.col("scrape_day").alias("last_seen"))
 
 
-def merge_latest_posts(files: DataFrame) -> DataFrame:
-    """The current-state posts table after applying every lake file in scrape-day order."""
-    merged = merge_batch(None, snapshot_records(files))
-    return merged.select(*KEY, "message_date", "message_text", "views", "forwards", "has_media",
-                         F.col("scrape_day").alias("last_seen"))
-
-
 def view_growth_across_snapshots(files: DataFrame) -> DataFrame:
     """Per post: how many snapshots saw it, first and last sighting and views at each."""
     recs = snapshot_records(files)
@@ -237,24 +231,13 @@ def lake_snapshot_coverage(files: DataFrame) -> DataFrame:
     """Per channel and scrape day: records captured and posts seen for the first time.
 
     Shows how much each daily scrape adds beyond re-capturing known posts.  Both
-    counts come from groupings that combine on the map side; the first sighting
-    of a post follows the same apply order as the merge.
+    counts come from one grouping by post and day, so files are parsed once.  A post
+    is new on its first scrape day, which leads the apply order of the merge.
     """
-    recs = snapshot_records(files)
-    per_day = recs.groupBy("channel_name", "scrape_day").agg(F.count(F.lit(1)).alias("records"))
-    firsts = (
-        recs.groupBy(*KEY)
-        .agg(F.min_by(F.col("scrape_day"), F.col("applied")).alias("scrape_day"))
-        .groupBy("channel_name", "scrape_day")
-        .agg(F.count(F.lit(1)).alias("new_posts"))
-    )
-    joined = per_day.join(
-        firsts,
-        (per_day.channel_name == firsts.channel_name) & per_day.scrape_day.eqNullSafe(firsts.scrape_day),
-        "left",
-    )
-    return joined.select(
-        per_day.channel_name, per_day.scrape_day, "records", F.coalesce("new_posts", F.lit(0)).alias("new_posts")
+    per_post = snapshot_records(files).groupBy(*KEY, "scrape_day").agg(F.count(F.lit(1)).alias("n"))
+    sighting = F.row_number().over(Window.partitionBy(*KEY).orderBy("scrape_day"))
+    return per_post.withColumn("sighting", sighting).groupBy("channel_name", "scrape_day").agg(
+        F.sum("n").alias("records"), F.count_if(F.col("sighting") == 1).alias("new_posts")
     )
 
 
@@ -273,7 +256,10 @@ def run_duplicate_load_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_merge_latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_latest_posts(read_table(spark, tables_dir, LAKE_FILES))
+    """Merge all lake files into a posts table and return the table."""
+    root = new_work_dir(spark, "posts")
+    merge_into_posts_table(read_table(spark, tables_dir, LAKE_FILES), root)
+    return read_posts_table(spark, root)
 
 
 def run_view_growth_across_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

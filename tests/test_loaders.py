@@ -5,6 +5,7 @@ All file bodies here are made up for the test, some deliberately truncated.
 
 import datetime as dt
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -84,7 +85,10 @@ def test_lake_files_checked_and_reported(spark):
     assert snap == [(1, 10, False), (1, 12, False), (2, 189, False), (9, 10, None)]
     landing = sorted((r.message_id, r.views, r.message_date) for r in loads.lake_landing_rows(files).collect())
     assert landing == [(1, 10, dt.datetime(2026, 1, 1, 8)), (1, 12, dt.datetime(2026, 1, 1, 8)), (2, 189, dt.datetime(2026, 1, 1, 8))]
-    merged = {(r.channel_name, r.message_id): (r.views, r.last_seen) for r in snapshots.merge_latest_posts(files).collect()}
+    root = tempfile.mkdtemp(prefix="posts-")
+    for _ in range(2):  # merging the same files again changes nothing
+        snapshots.merge_into_posts_table(files, root)
+    merged = {(r.channel_name, r.message_id): (r.views, r.last_seen) for r in snapshots.read_posts_table(spark, root).collect()}
     assert merged == {("c", 1): (12, dt.date(2026, 1, 2)), ("c", 2): (189, dt.date(2026, 1, 1))}
 
 

@@ -10,6 +10,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from postmart.plans import staging
@@ -73,14 +74,16 @@ def test_export_ingest_restarts_exactly_once(spark):
     assert ingest.read_landing(spark, f"{root}/out").count() == 3
 
 
-def test_streaming_aggregates_equal_batch(spark, data_root):
+@pytest.mark.parametrize("full_every", [2, 50])
+def test_streaming_aggregates_equal_batch(spark, data_root, monkeypatch, full_every):
+    monkeypatch.setattr(aggregates, "FULL_EVERY", full_every)
     root = tempfile.mkdtemp(prefix="agg-stream-")
     src = f"{root}/src"
     os.makedirs(src)
     raw = spark.read.parquet(os.path.join(data_root, "sf0.001", "raw_messages.parquet"))
     rows = [tuple(r) for r in raw.collect()]
-    half = len(rows) // 2
-    for part, chunk in enumerate([rows[:half], rows[half:]]):
+    third = len(rows) // 3
+    for part, chunk in enumerate([rows[:third], rows[third : 2 * third], rows[2 * third :]]):
         _drop(spark, src, "raw_messages", chunk, RAW_MESSAGES_SCHEMA, part)
         posts = _stream(spark, src, "raw_messages", RAW_MESSAGES_SCHEMA)
         aggregates.start_channel_engagement(posts, f"{root}/eng", f"{root}/ck-eng").awaitTermination()
