@@ -29,7 +29,7 @@ from postmart.llm.tables import read_documents, stored, with_python
 from postmart.llm.word_hashes import hash_windows, hash_words, mix, slices
 
 VALUE_BITS = 16
-CHUNK = 5
+CHUNK = 4
 CHUNK_ERRORS = 1
 #: Shingles of a family that one task may hold; larger families are cut into parts.
 TASK_SHINGLES = 4_000_000
@@ -158,23 +158,30 @@ def classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """
     narrow = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
     sketches = stored(sketch(narrow, shingle, percent), "near-duplicate-sketches")
-    nodes = sketches.filter("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
-    )
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a != last").drop("last")
-    near = keyed.join(shared, "key").select("a", F.col("node").alias("b")).filter("a != b")
-    families = connected_components(near).withColumnRenamed("component", "family")
-    members = stored(families.join(nodes.drop("keys"), "node"), "near-duplicate-families")
+    nodes = stored(
+        sketches.filter("n_shingles > 0").groupBy("node").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
+        ),
+        "near-duplicate-nodes",
+    ).withColumn("short", F.xxhash64("node"))
+    # Keys are the widest shuffle, so they carry short names.  Should two nodes share one, their
+    # families are merged, which only adds pairs to confirm.
+    keyed = nodes.select("short", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("short").alias("a"), F.max("short").alias("last")).filter("a != last").drop("last")
+    near = keyed.join(shared, "key").select("a", F.col("short").alias("b")).filter("a != b")
+    families = connected_components(near).selectExpr("node AS short", "component AS family")
+    members = stored(families.join(nodes.drop("keys"), "short").drop("short"), "near-duplicate-families")
     parts = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("parts"))
     # With several parts, a document goes to the task of its part and each other part.
     other = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("part"))
     )
-    placed = (
+    # Written first, so that Spark knows its size when it joins the texts.
+    placed = stored(
         members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
         .select("doc_id", "node", "family", "part", F.explode(other).alias("other"))
-        .select("doc_id", "node", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")).alias("task"))
+        .select("doc_id", "node", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")).alias("task")),
+        "near-duplicate-tasks",
     )
 
     def confirmed(table: pa.Table) -> pa.Table:
