@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.llm.components import connected_components
@@ -33,6 +33,8 @@ CHUNK = 4
 CHUNK_ERRORS = 1
 #: Shingles of a family that one task may hold; larger families are cut into parts.
 TASK_SHINGLES = 4_000_000
+#: Size of the bit filter that spares texts from the shuffle: 64 bits in each of these rows at most.
+FILTER_WORDS = 1 << 20
 
 SKETCH = "doc_id long, n_shingles long, node binary, keys array<long>"
 
@@ -115,6 +117,28 @@ def sketch(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return with_python(docs).mapInArrow(sketched, SKETCH)
 
 
+def possible_matches(table: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """Rows of ``table`` whose value of ``name`` may occur in ``wanted``; none that does is lost.
+
+    The values are marked in a bit filter.  Its size is fixed, so it can be broadcast whatever
+    the size of ``wanted``; with very many values it just lets more rows pass.
+    """
+    def place(column: Column) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(64 * FILTER_WORDS))
+
+    marked = (
+        wanted.select(place(F.col(name)).alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits"))
+    )
+    return (
+        table.withColumn("place", place(F.col(name))).withColumn("word", F.shiftright("place", 6))
+        .join(F.broadcast(marked), "word")
+        .filter("shiftright(bits, CAST(place & 63 AS INT)) & 1 = 1")
+        .select(table.columns)
+    )
+
+
 def _links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For every set, a representative of its class among these sets.
 
@@ -197,7 +221,8 @@ def classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
         linked = [(names[one], names[at]) for at, one in enumerate(label) if one != at]
         return pa.table({"a": pa.array([a for a, _ in linked], pa.binary()), "b": pa.array([b for _, b in linked], pa.binary())})
 
-    texts = placed.join(narrow, placed["doc_id"].eqNullSafe(narrow["doc_id"])).select("task", "node", "text")
+    likely = possible_matches(narrow, placed, "doc_id")
+    texts = placed.join(likely, placed["doc_id"].eqNullSafe(likely["doc_id"])).select("task", "node", "text")
     links = texts.groupBy("task").applyInArrow(confirmed, "a binary, b binary")
     linked = connected_components(links)
     named = (

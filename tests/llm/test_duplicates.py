@@ -8,7 +8,7 @@ import pytest
 
 from postmart.llm.components import connected_components
 from postmart.llm.decontamination import find_contamination
-from postmart.llm.near_duplicates import classes
+from postmart.llm.near_duplicates import classes, possible_matches
 from postmart.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -53,6 +53,14 @@ def test_near_copies_of_one_text_form_one_class(spark):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_bit_filter_keeps_every_match_and_drops_most_others(spark):
+    ids = spark.range(20_000).selectExpr("IF(id = 0, NULL, id) AS doc_id", "'t' AS text")
+    wanted = ids.filter("doc_id IS NULL OR doc_id % 10 = 3")
+    got = [r.doc_id for r in possible_matches(ids, wanted, "doc_id").collect()]
+    assert len(got) == len(set(got)) < 2_100
+    assert {None, *range(3, 20_000, 10)} <= set(got)
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (7, 7), (300, 300)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
