@@ -82,7 +82,7 @@ def test_lake_files_checked_and_reported(spark):
         "lake/2026-01-02/retry/c.json": ("bad_type", 1),
     }
     snap = sorted((r.message_id, r.views, r.has_media) for r in loads.load_lake_snapshots(files).collect())
-    assert snap == [(1, 10, False), (1, 12, False), (2, 189, False), (9, 10, None)]
+    assert snap == [(1, 10, False), (1, 12, False), (2, 189, False)]
     landing = sorted((r.message_id, r.views, r.message_date) for r in loads.lake_landing_rows(files).collect())
     assert landing == [(1, 10, dt.datetime(2026, 1, 1, 8)), (1, 12, dt.datetime(2026, 1, 1, 8)), (2, 189, dt.datetime(2026, 1, 1, 8))]
     root = tempfile.mkdtemp(prefix="posts-")
@@ -92,14 +92,14 @@ def test_lake_files_checked_and_reported(spark):
     assert merged == {("c", 1): (12, dt.date(2026, 1, 2)), ("c", 2): (189, dt.date(2026, 1, 1))}
 
 
-def test_one_incomplete_record_refuses_the_lake_load(spark):
+def test_only_the_incomplete_record_is_refused(spark):
     broken = _record(7)
     del broken["views"]
     files = _lake(spark, [
         ("lake/2026-01-01/c.json", json.dumps([_record(1)])),
-        ("lake/2026-01-01/d.json", json.dumps([broken])),
+        ("lake/2026-01-01/d.json", json.dumps([broken, _record(8)])),
     ])
-    assert loads.load_lake_snapshots(files).count() == 0
+    assert sorted(r.message_id for r in loads.load_lake_snapshots(files).collect()) == [1, 8]
     errors = {r.file_path: (r.problem, r.bad_records) for r in loads.lake_file_errors(files).collect()}
     assert errors == {"lake/2026-01-01/d.json": ("missing_key", 1)}
 
