@@ -9,15 +9,18 @@ randomness tests for the encoding it seems to use:
 - serial correlation: is a symbol independent of the one before?
 
 A token that passes is reported if ordinary text is also an unlikely source: names and words
-rarely switch between lower case, upper case and digits.  The probability bound for that
-shrinks with the token's length, and the false-discovery rate over all tokens tested in a
-document is controlled (Benjamini-Hochberg).
+prefer some pairs of letters, and rarely switch between lower case, upper case and digits.  How
+unlikely is measured against random symbols of the same encoding, so that keys in few symbols
+count as well.  The probability bound shrinks with the token's length, and the false-discovery
+rate over all tokens tested in a document is controlled (Benjamini-Hochberg).
 
 Everything is computed inside each row by Spark's own functions, without any shuffle.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,8 @@ ENCODINGS = (
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
+    ("^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
     ("^[A-Za-z0-9+/]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
@@ -45,8 +50,21 @@ ENCODINGS = (
 TEST_LIMIT = 3.5
 #: How often characters of names and words change between cases and digits.
 TEXT_SWITCHES = 0.15
+#: Bits of each letter a-z in words, in quarters from "A" on: first at the start, then after a, b, ... z.
+#: Counted in the distinct words of program messages in English, German, French, Spanish, Italian,
+#: Dutch and Portuguese, accents removed.
+LETTER_PAIRS = (
+    r"PRQRSVTWS[TTQTVQ]RORWVX^\[ XTSQ_[UYU\VOQLZV`MQOVXZ_Y[ J[\`L`^]M\aO]^N^ePV\Nb]cZb KaW^O`aKOdTV_`K_cS[RTbcdae K]_YI^]ZL[_Z\^K]dUV\R_^a]_ "
+    r"WYRTVXV\T_YQSK]W^KMRZX]W]\ N]\XNP[^I_aS^]LYdRVURc``]a LZ_ZJaVUOb\V[SP[dPSWNa[c^b I``\KabZLc_UZYN_dTZSPa\e]c QVPSQWT``ZYRSKQX]SPP^V`]^W "
+    r"H[_UL[^]N_S\^WNZe]WbNZ_e`Z I[^^L_]RNbYW\ZMWdVTTP`Ve\a K\]VK\Z\K_]QZ]N\d_VSR\abY` IP^]K^^aNc`ZU\OPc]X[S__a_b N]SNOXM\P\Y\^XQ^b^RMVZ`cZ[ "
+    r"ZVSTXYV]Y_XQPJVT_LOSSVZ`^_ K`Z\L]\WPd_Q]`NTaLUTRa`b^d Qe``Ze_eUee\bbZ^ZZ\YCaZebc KZXUJ]W^MaYYUWO\bVTRT[]c[^ O\P]M\]SNaWX[]QS_\QKR]]bY_ "
+    r"K_[^J^_ULa]Y^^N^dOTUS`^cY] QTUVQXV^Q]WPQM[TaMPP^\[\\[ J^]^G^`cKcd\_\M^eXY_X^a`_d G^^ZK_^YMb^[^UO\eVY_Vd_^]b OWPVOW]ZMc]ZW_TMcYULW_]SX` "
+    r"H[Z[PaZbQ`[WRSOOeXQUQ^^`\^ I\]^Jb\XK_`\^]Pab^^ZQaXd]T"
+).split()
 FALSE_DISCOVERY_RATE = 0.001
 
+_SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/-_"
+
 SPANS = "array<struct<start: int, end: int, rank: int, kind: string, value: string>>"
 
 
@@ -88,12 +106,16 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _looks_random(token: Column) -> Column:
-    """Whether a token passes the test battery for the encoding it seems to use."""
+def _alphabet(token: Column) -> Column:
+    """Symbols of the encoding that a token seems to use."""
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, symbols in reversed(ENCODINGS[:-1]):
         alphabet = F.when(token.rlike(pattern), F.lit(symbols)).otherwise(alphabet)
+    return alphabet
 
+
+def _looks_random(token: Column) -> Column:
+    """Whether a token passes the test battery for the encoding it seems to use."""
     def battery(state: Column) -> Column:
         codes, size = state["codes"], state["size"].cast("double")
         n = F.size(codes).cast("double")
@@ -111,7 +133,7 @@ def _looks_random(token: Column) -> Column:
         serial = lagged / spread / F.sqrt(n - 1)
         return (even < TEST_LIMIT) & (F.abs(runs) < TEST_LIMIT) & (F.abs(serial) < TEST_LIMIT)
 
-    return let(alphabet, lambda symbols: let(
+    return let(_alphabet(token), lambda symbols: let(
         F.struct(
             F.filter(F.transform(F.split(token, ""), lambda one: F.instr(symbols, one)), lambda code: code > 0).alias("codes"),
             F.length(symbols).alias("size"),
@@ -121,17 +143,29 @@ def _looks_random(token: Column) -> Column:
 
 
 def _text_probability(token: Column) -> Column:
-    """Upper bound (Chernoff) of the chance that ordinary text switches character class so often."""
-    classes = F.translate(
-        token,
-        "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-",
-        "a" * 26 + "A" * 26 + "0" * 10 + "++++",
-    )
-    steps = (F.length(token) - 1).cast("double")
-    runs = F.length(F.regexp_replace(classes, r"(.)\1*", "$1")).cast("double")
-    rate = F.least((runs - 1) / steps, F.lit(0.999))
-    distance = rate * F.log(rate / TEXT_SWITCHES) + (1 - rate) * F.log((1 - rate) / (1 - TEXT_SWITCHES))
-    return F.when(rate > TEXT_SWITCHES, F.exp(-steps * distance)).otherwise(1.0)
+    """Upper bound of the chance that ordinary text looks as random as the token does.
+
+    That is the token's likelihood as text over its likelihood as random symbols of its encoding
+    (Markov's inequality), times the number of encodings there are to choose from.
+    """
+    def described(symbol: Column) -> Column:
+        code = F.instr(F.lit(_SYMBOLS), symbol)
+        return F.struct(
+            F.when(code <= 52, (code - 1) % 26 + 1).otherwise(0).alias("letter"),
+            F.when(code <= 26, 0).when(code <= 52, 1).when(code <= 62, 2).otherwise(3).alias("kind"),
+        )
+
+    def chance(symbols: Column) -> Column:
+        def bits(one: Column, at: Column) -> Column:
+            before = F.get(symbols, at - 1)
+            switch = F.when(one["kind"] == before["kind"], -log2(1 - TEXT_SWITCHES)).otherwise(-log2(TEXT_SWITCHES / 3))
+            letter = (F.ascii(F.substring(F.get(F.lit(LETTER_PAIRS), before["letter"]), one["letter"], F.lit(1))) - ord("A")) / 4
+            return F.when(at == 0, 0.0).otherwise(switch + F.when(one["letter"] > 0, letter).when(one["kind"] == 2, log2(10)).otherwise(2.0))
+
+        random = (F.size(symbols) - 1) * F.log2(F.length(_alphabet(token)))
+        return F.least(F.lit(1.0), len(ENCODINGS) * F.pow(F.lit(2.0), random - _total(F.transform(symbols, bits))))
+
+    return let(F.transform(F.filter(F.split(token, ""), lambda one: one != ""), described), chance)
 
 
 def random_spans(text: Column) -> Column:
