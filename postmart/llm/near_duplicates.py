@@ -96,8 +96,8 @@ def signature_keys(hashes: np.ndarray, bounds: np.ndarray, chunks: int) -> np.nd
 def sketch(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Per document its set's size, name and keys (see ``SKETCH``)."""
     chunks = chunks_for(percent)
-    # Sets this small are only similar enough if they are equal.
-    least = 1 + percent // (100 - percent) if percent < 100 else 1 << 62
+    # Smaller sets are only similar enough if they are equal: n of n + 1 shingles are too few.
+    least = -(-percent // (100 - percent)) if percent < 100 else 1 << 62
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

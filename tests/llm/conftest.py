@@ -16,6 +16,8 @@ ODD_ROWS = [
     (8, "été ÉTÉ 日本 😀 don't x² ≮ á   nbsp", "x"),
     (9, "long " * 30_000, "x"),
     (10, "long " * 29_000 + "tail", "x"),
+    (11, "eight words make four shingles of five each", "x"),
+    (12, "eight words make four shingles of five each time", "x"),
 ]
 
 
