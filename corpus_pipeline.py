@@ -23,9 +23,15 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    dropped = near_duplicates.classes(docs).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates.
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated.  It is
+    written with them, so that it stays the same however often they are read.
+    """
+    numbered = stored(docs.withColumn("own_row", F.monotonically_increasing_id()), "corpus-numbered")
+    found = near_duplicates.classes(numbered.select(F.col("own_row").alias("doc_id"), "text"))
+    dropped = found.filter("NOT kept").select(F.col("doc_id").alias("own_row"))
+    return numbered.join(dropped, "own_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from postmart.llm.components import connected_components
 from postmart.llm.decontamination import find_contamination
 from postmart.llm.near_duplicates import classes, possible_matches
@@ -53,6 +54,15 @@ def test_near_copies_of_one_text_form_one_class(spark):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_near_duplicate_stage_with_repeated_and_missing_ids(spark):
+    text, other = (" ".join(f"{word}{n}" for n in range(40)) for word in "ab")
+    rows = [(1, text, "x"), (1, text, "x"), (None, text + " end", "x"), (1, other, "x"), (2, other, "x"), (None, "alone", "x"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.text or "")[:5] for r in kept.collect()) == ["", "a0 a1", "alone", "b0 b1"]
+
+
 def test_bit_filter_keeps_every_match_and_drops_most_others(spark):
     ids = spark.range(20_000).selectExpr("IF(id = 0, NULL, id) AS doc_id", "'t' AS text")
     wanted = ids.filter("doc_id IS NULL OR doc_id % 10 = 3")
