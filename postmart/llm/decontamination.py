@@ -96,7 +96,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain a benchmark item, with similarity 0.8 or more.
 
     One row per document and distinct item text: ``doc_id``, ``item_id`` (the smallest id with
-    that text), ``start_word`` (where the best window begins) and ``similarity``.  Items with fewer
+    that text, null if it has none), ``start_word`` (where the best window begins) and ``similarity``.  Items with fewer
     than five words are too short to recognise and are left out, as are null texts.  Rows
     without ``doc_id`` can't be named and are left out.  Rows that share a ``doc_id`` count as
     one document.  Only the ids and texts are read.
@@ -105,8 +105,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark.select("item_id", words(F.col("text")).alias("item_words"))
         .filter(F.size("item_words") >= SHINGLE_WORDS)
         .groupBy("item_words").agg(F.min("item_id").alias("item_id"))
+        .withColumn("item", F.xxhash64("item_words"))  # ids may be missing or shared
     )
-    anchors = items.select("item_id", F.size("item_words").alias("size"), F.posexplode(
+    anchors = items.select("item", F.size("item_words").alias("size"), F.posexplode(
         F.transform(_starts(F.col("item_words")), lambda at: _anchor(F.col("item_words"), at))
     ).alias("offset", "anchor"))
     named = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")
@@ -115,34 +116,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             let(words(F.col("text")), lambda found: F.transform(_starts(found), lambda at: _anchor(found, at)))
         ).alias("at", "anchor"))
         .join(anchors, "anchor")
-        .select("doc_id", "item_id", "size", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
+        .select("doc_id", "item", "size", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"))
         .distinct()
     )
     windows = (
-        shared.groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "size", "start")).alias("places"))
+        shared.groupBy("doc_id").agg(F.collect_set(F.struct("item", "size", "start")).alias("places"))
         .join(named.select("doc_id", "text"), "doc_id")
         .select("doc_id", let(words(F.col("text")), lambda found: F.transform("places", lambda place: F.struct(
-            place["item_id"].alias("item_id"), place["start"].alias("start"),
+            place["item"].alias("item"), place["start"].alias("start"),
             weighted_shingles(F.slice(found, place["start"] + 1, place["size"])).alias("shingles"),
         ))).alias("places"))
         .select("doc_id", F.explode("places").alias("place"))
-        .select("doc_id", F.col("place.item_id").alias("near"), "place.start", "place.shingles", fingerprint(F.col("place.shingles")).alias("print"))
+        .select("doc_id", F.col("place.item").alias("near"), "place.start", "place.shingles", fingerprint(F.col("place.shingles")).alias("print"))
         .select("*", F.explode(blocks(F.col("print"))).alias("block"))
     )
     known = (
-        items.select("item_id", weighted_shingles(F.col("item_words")).alias("item_shingles"))
+        items.select("item", "item_id", weighted_shingles(F.col("item_words")).alias("item_shingles"))
         .select("*", fingerprint(F.col("item_shingles")).alias("item_print"))
         .select("*", F.explode(blocks(F.col("item_print"))).alias("block"))
     )
     common = total_weight(F.array_intersect("shingles", "item_shingles"))
     either = total_weight(F.col("shingles")) + total_weight(F.col("item_shingles")) - common
     return (
-        windows.join(known, (windows["block"] == known["block"]) & (windows["near"] == known["item_id"]))
+        windows.join(known, (windows["block"] == known["block"]) & (windows["near"] == known["item"]))
         .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-        .select("doc_id", "item_id", F.col("start").alias("start_word"), (common / either).alias("similarity"))
+        .select("doc_id", "item", "item_id", F.col("start").alias("start_word"), (common / either).alias("similarity"))
         .filter(F.col("similarity") >= LEAST_SIMILARITY)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc_id", "item", "item_id")
         .agg(F.max_by("start_word", F.struct("similarity", -F.col("start_word"))).alias("start_word"), F.max("similarity").alias("similarity"))
+        .drop("item")
     )
 
 

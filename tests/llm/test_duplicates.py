@@ -111,6 +111,8 @@ def test_benchmark_items_are_found_even_if_edited(spark, odd, empty):
     assert got == {1: (4, 2, 1.0), 2: (4, 1, 1.0), 4: (4, 0, 1.0)}
     assert find_contamination(odd, benchmark).count() == 0
     assert find_contamination(empty, benchmark).count() == 0
+    unnamed = spark.createDataFrame([(None, item), (None, " ".join(f"other{n}" for n in range(9)))], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_contamination(docs, unnamed).collect()) == [(1, None), (2, None), (4, None)]
     long = " ".join(f"term{n}" for n in range(60))
     near = long.replace("term30 ", "")
     found = find_contamination(spark.createDataFrame([(1, f"a b {near} c d")], "doc_id long, text string"), spark.createDataFrame([(1, long)], "item_id long, text string"))
