@@ -22,10 +22,20 @@ from postmart.llm.word_hashes import slices
 from postmart.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title iframe object svg math canvas audio video select datalist".split())
+UNSEEN = frozenset("head script style template noscript title iframe object canvas audio video datalist".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+#: Drawings and formulas: what they don't show, where HTML goes on inside them, and HTML tags that end them.
+FOREIGN = frozenset(("svg", "math"))
+FOREIGN_UNSEEN = frozenset("defs desc metadata symbol clippath mask marker pattern annotation annotation-xml mphantom".split())
+HTML_INSIDE = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+FOREIGN_END = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul".split()
+    "form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol optgroup option p pre section summary table ul".split()
 )
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 CELLS = frozenset(("td", "th"))
@@ -36,7 +46,8 @@ IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
-    "option": ({"option"}, {"select"}),
+    "option": ({"option"}, {"select", "optgroup", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "td": (CELLS, {"tr", "table"}),
     "th": (CELLS, {"tr", "table"}),
     "tr": ({"tr", "td", "th", "caption", "colgroup"}, {"table"}),
@@ -115,9 +126,17 @@ class PageRenderer(HTMLParser):
         self.tables: list[list[list[str]]] = []
         self.lists: list[int | None] = []
         self.hidden = 0
+        self.foreign = 0
         self.preformatted = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._in_head():
+            if tag in ("html", "head"):
+                return
+            if tag not in IN_HEAD:
+                self._pop()
+        if tag in FOREIGN_END and self._in_foreign():
+            self._close_within(FOREIGN, frozenset())
         if tag in IMPLIED_END:
             closes, boundary = IMPLIED_END[tag]
             self._close_within(closes, boundary)
@@ -129,15 +148,37 @@ class PageRenderer(HTMLParser):
             return
         given = dict(attrs)
         hidden = tag in UNSEEN or "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style") or ""))
+        if tag in FOREIGN_UNSEEN and self._in_foreign():
+            hidden = True
         if tag == "body":
             self._close_within({"head"}, set())
+        if tag in ("option", "optgroup") and given.get("label") and not hidden and not self.hidden:
+            self.out[-1].newline()
+            self.out[-1].text(given["label"])
+            self.out[-1].newline()
+            hidden = tag == "option"  # its label is shown instead of its text
         self.stack.append((tag, hidden))
         self.hidden += hidden
+        self.foreign += tag in FOREIGN
         if not self.hidden:
             self._open(tag, given)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
+        self.handle_starttag(tag, attrs)
+        # The slash means nothing in HTML, but it closes the parts of drawings and formulas.
+        if self.stack and self.stack[-1][0] == tag and (tag in FOREIGN or self._in_foreign(self.stack[:-1])):
+            self._pop()
+
+    def _in_head(self) -> bool:
+        return bool(self.stack) and self.stack[-1][0] == "head"
+
+    def _in_foreign(self, stack: list[tuple[str, bool]] | None = None) -> bool:
+        """Whether a tag here belongs to a drawing or formula, and not to HTML inside it."""
+        if self.foreign:
+            for name, _ in reversed(self.stack if stack is None else stack):
+                if name in FOREIGN or name in HTML_INSIDE:
+                    return name in FOREIGN
+        return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p" and all(name != "p" for name, _ in self.stack):
@@ -148,6 +189,8 @@ class PageRenderer(HTMLParser):
         self._close_within({tag}, boundary - {tag})
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._pop()
         if self.hidden:
             return
         if self.preformatted:
@@ -175,6 +218,7 @@ class PageRenderer(HTMLParser):
         if not self.hidden:
             self._close(tag)
         self.hidden -= hidden
+        self.foreign -= tag in FOREIGN
 
     def _void(self, tag: str, attrs: dict[str, str | None]) -> None:
         if tag == "br":
