@@ -1,9 +1,11 @@
 """Re-Pair grammar compression of token ids, with random access.
 
-Frequent pairs of neighbouring symbols are replaced by new symbols, pass after pass.
+Frequent pairs of neighbouring symbols are replaced by new symbols, pass after pass, until none is
+frequent.
 Each new symbol stands for one pair (its rule) and knows how many ids it expands to, so a
 range of ids is decoded without expanding what lies before it.  A pass replaces many
-pairs at once: where two replacements overlap, the more frequent pair wins.
+pairs at once: where two replacements overlap, the more frequent pair wins, and among equally
+frequent ones a hash decides, so that repeated texts shrink everywhere at once.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Passes over the symbols, and how often a pair must occur to become a rule.
-PASSES = 3
+#: How often a pair must occur to become a rule.
 LEAST_USES = 16
 _TABLE_BITS = 18
 
@@ -29,18 +30,22 @@ class Grammar:
     first_rule: int
 
 
-def compress(ids: np.ndarray, barrier: int, passes: int = PASSES, least_uses: int = LEAST_USES) -> Grammar:
+def compress(ids: np.ndarray, barrier: int, least_uses: int = LEAST_USES) -> Grammar:
     """Compress ids (all at most ``barrier``).  The id ``barrier`` never enters a rule."""
     first_rule = barrier + 1
     symbols = ids.astype(np.uint32)
     left, right = [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
     total = first_rule
-    for _ in range(passes):
-        if len(symbols) < 2 * least_uses:
-            break
+    salt, idle = 0, 0
+    # Pairs that share a table slot can hide one another, so a pass without rules is tried again
+    # with another hash.
+    while idle < 2 and len(symbols) >= 2 * least_uses:
+        salt += 1
+        idle += 1
         a, b = symbols[:-1], symbols[1:]
         slot = a * np.uint32(0x9E3779B1)
-        slot ^= b * np.uint32(0x85EBCA77)
+        slot ^= (b + np.uint32(salt)) * np.uint32(0x85EBCA77)
+        slot ^= slot >> np.uint32(15)
         slot *= np.uint32(0xC2B2AE35)
         slot >>= np.uint32(32 - _TABLE_BITS)
         uses = np.bincount(slot, minlength=1 << _TABLE_BITS)
@@ -50,15 +55,23 @@ def compress(ids: np.ndarray, barrier: int, passes: int = PASSES, least_uses: in
         owner[slot[at]] = at
         own = owner[slot[at]]
         at = at[(a[at] == a[own]) & (b[at] == b[own])]
+        # In a run of one symbol every other pair counts, as the pairs overlap.
+        first = np.ones(len(at), bool)
+        first[1:] = (at[1:] != at[:-1] + 1) | (slot[at[1:]] != slot[at[:-1]])
+        place = np.arange(len(at))
+        at = at[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
+        uses = np.bincount(slot[at], minlength=1 << _TABLE_BITS)
+        at = at[uses[slot[at]] >= least_uses]
         weight = np.zeros(len(symbols) + 1, np.int64)
-        weight[at + 1] = np.bincount(slot[at], minlength=1 << _TABLE_BITS)[slot[at]]
+        weight[at + 1] = (uses[slot[at]] << _TABLE_BITS) + slot[at]
         here = weight[at + 1]
         after = np.where(at + 2 < len(weight), weight[np.minimum(at + 2, len(weight) - 1)], 0)
         at = at[(here > weight[at]) & (here >= after)]
         kept = np.bincount(slot[at], minlength=1 << _TABLE_BITS) >= least_uses
         at = at[kept[slot[at]]]
         if not len(at):
-            break
+            continue
+        idle = 0
         number = np.cumsum(kept) - 1
         rules = owner[kept]
         left.append(a[rules])
@@ -75,7 +88,7 @@ def compress(ids: np.ndarray, barrier: int, passes: int = PASSES, least_uses: in
 
 
 def _expansion_lengths(left: np.ndarray, right: np.ndarray, first_rule: int) -> np.ndarray:
-    """Ids that each rule expands to.  Rules only use earlier rules, a few levels deep."""
+    """Ids that each rule expands to.  Rules only use earlier rules."""
     lengths = np.full(len(left), 2, np.int64)
     while len(left):
         sides = [np.where(s >= first_rule, lengths[np.maximum(s.astype(np.int64) - first_rule, 0)], 1) for s in (left, right)]
