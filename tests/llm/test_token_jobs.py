@@ -7,7 +7,6 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from postmart.llm.grammar import compress, expand
 from postmart.llm import grammar, packing, token_store
 from postmart.llm.tokens import PartEncoder, ids_crc32, tokenizer_path
 from tests.llm.conftest import ODD_ROWS
@@ -45,9 +44,9 @@ def test_grammar_round_trip_and_random_access():
 def test_copies_of_one_text_shrink_to_a_few_symbols():
     copy = np.random.default_rng(1).integers(0, 40_000, 700).astype(np.uint32)
     for ids in (np.tile(copy, 200), np.full(100_000, 7, np.uint32)):
-        found = compress(ids, 50_000)
+        found = grammar.compress(ids, 50_000)
         assert len(found.symbols) < 100
-        assert (expand(found.symbols, found) == ids).all()
+        assert (grammar.expand(found.symbols, found) == ids).all()
 
 
 def test_store_returns_every_document_in_order(spark, odd, empty):
