@@ -17,6 +17,8 @@ SEGMENT_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Separators of terms: every ASCII byte but letters and digits.
+NOT_IN_TERMS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -86,10 +88,12 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 4 * SEGMENT_B
         low = high
 
 
-def _segment_words(raw: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _segment_words(
+    raw: np.ndarray, cuts: np.ndarray, values: np.ndarray, separators: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Word starts and hashes of one segment; ``cuts`` are row starts inside it."""
     word = np.zeros(len(raw) + 2, dtype=bool)
-    np.logical_not(_IS_SPACE[raw], out=word[1:-1])
+    np.logical_not(separators[raw], out=word[1:-1])
     starts = word[1:-1] & ~word[:-2]
     ends = word[1:-1] & ~word[2:]
     inner = cuts[(cuts > 0) & (cuts < len(raw))]
@@ -102,11 +106,14 @@ def _segment_words(raw: np.ndarray, cuts: np.ndarray, values: np.ndarray) -> tup
     return first, mix((total[last] - total[first]) * down[first])
 
 
-def hash_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    column: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a text column.
 
     Returns the word hashes of all rows in order, and ``len(column) + 1`` offsets that
-    say which words belong to each row.  With ``lower``, A-Z count as a-z.
+    say which words belong to each row.  With ``lower``, A-Z count as a-z.  ``separators`` says of
+    each byte whether it stands between words.
     """
     raw, offsets = text_bytes(column)
     values = _LOWER_VALUES if lower else _BYTE_VALUES
@@ -114,11 +121,11 @@ def hash_words(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     low = 0
     while low < len(raw):
         high = min(low + SEGMENT_BYTES, len(raw))
-        while high < len(raw) and not _IS_SPACE[raw[high]]:
-            ahead = np.flatnonzero(_IS_SPACE[raw[high : high + SEGMENT_BYTES]])
+        while high < len(raw) and not separators[raw[high]]:
+            ahead = np.flatnonzero(separators[raw[high : high + SEGMENT_BYTES]])
             high = high + int(ahead[0]) if len(ahead) else min(high + SEGMENT_BYTES, len(raw))
         inside = offsets[np.searchsorted(offsets, low) : np.searchsorted(offsets, high)]
-        first, found = _segment_words(raw[low:high], np.unique(inside - low), values)
+        first, found = _segment_words(raw[low:high], np.unique(inside - low), values, separators)
         positions.append(first + low)
         hashes.append(found)
         low = high
