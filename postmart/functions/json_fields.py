@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
 NUMBER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-INTEGER_TEXT = "^-?[0-9]+$"
+INTEGER_TEXT = "^-?[0-9]+\\z"
 # JSON spellings of numeric zero, which count as false.
 ZERO_NUMBER = "^-?0+(\\.0*)?([eE][+-]?[0-9]+)?$"
 # JSON values that count as false for a media field, besides zero.
@@ -82,14 +82,12 @@ def is_rich_text(entry: Column) -> Column:
     return t.isNotNull() & json_type(t).startswith("ARRAY")
 
 
-def integer_like(x: Column) -> Column:
-    """A JSON integer, or text spelling one in decimal digits (JSON null is accepted)."""
+def integer_like(x: Column, sql_type: str = "bigint") -> Column:
+    """A JSON integer, or text spelling one in decimal digits, that ``sql_type`` can hold (JSON null
+    is accepted)."""
     ty = json_type(x)
-    return (
-        is_json_null(x)
-        | ty.rlike(INTEGER_TYPES)
-        | ((ty == "STRING") & F.try_variant_get(x, "$", "string").rlike(INTEGER_TEXT))
-    )
+    whole = ty.rlike(INTEGER_TYPES) | ((ty == "STRING") & F.try_variant_get(x, "$", "string").rlike(INTEGER_TEXT))
+    return is_json_null(x) | (whole & F.try_variant_get(x, "$", sql_type).isNotNull())
 
 
 def string_like(x: Column) -> Column:
@@ -100,15 +98,28 @@ def boolean_like(x: Column) -> Column:
     return is_json_null(x) | (json_type(x) == "BOOLEAN")
 
 
+# Spark's parser also takes single quotes and NaN, which JSON doesn't have.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _enclosed(body: Column) -> Column:
+    """The text as the first member of an object that its own hash ends: no text can end it itself."""
+    return F.concat(F.lit('{"value":'), body, F.lit(',"end":'), F.xxhash64(body).cast("string"), F.lit("}"))
+
+
 def json_value(body: Column, value_type: str) -> Column:
-    """Parse a whole text as one JSON value of the given type.
+    """Parse a whole text as one JSON value of the given type: a struct with it as ``value``.
 
-    The text is read as the first member of an object whose second member closes it.  Text
-    cut short, or with anything after the value, breaks that object (see :func:`whole_value`).
+    Whether the text is one JSON value at all says :func:`whole_value`.
     """
-    return F.from_json(F.concat(F.lit('{"value":'), body, F.lit(',"end":1}')), f"value {value_type}, end int")
+    return F.from_json(_enclosed(body), f"value {value_type}, end long", _STRICT)
 
 
-def whole_value(parsed: Column) -> Column:
-    """Whether the text of a :func:`json_value` was exactly one JSON value."""
-    return F.coalesce(parsed["end"] == 1, F.lit(False))
+def whole_value(parsed: Column, body: Column) -> Column:
+    """Whether a text is exactly one JSON value, given its :func:`json_value`.
+
+    Text cut short never reaches the enclosing object's end.  Text with more after the value adds
+    members to that object.
+    """
+    members = F.json_object_keys(_enclosed(body)) == F.array(F.lit("value"), F.lit("end"))
+    return F.coalesce((parsed["end"] == F.xxhash64(body)) & members, F.lit(False))

@@ -9,7 +9,7 @@ show in the output they travel as a count and are expanded at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions import boxes, paths
@@ -213,6 +213,29 @@ GROUP BY 1, 2
 """
 
 
+OBJECT_CLASS_ENGAGEMENT_SQL = r"""
+WITH posts AS (
+    SELECT channel_name, message_id, max(views) AS views FROM raw_messages
+    WHERE channel_name IS NOT NULL AND message_id IS NOT NULL AND views IS NOT NULL GROUP BY ALL
+),
+named AS (SELECT object_class, replace(image_path, chr(92), '/') AS path FROM detected_objects),
+files AS (
+    SELECT object_class, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS folder, regexp_extract(path, '([^/]*)$', 1) AS file
+    FROM named WHERE contains(path, '/')
+),
+refs AS (
+    SELECT DISTINCT object_class, folder, CASE WHEN regexp_full_match(stem, '[0-9]+') THEN TRY_CAST(stem AS BIGINT) END AS id
+    FROM (SELECT *, CASE WHEN contains(file, '.') THEN regexp_extract(file, '^(.*)\.[^.]*$', 1) ELSE file END AS stem FROM files)
+),
+pictured AS (SELECT r.object_class, p.* FROM refs r JOIN posts p ON p.channel_name = r.folder AND p.message_id = r.id),
+norms AS (
+    SELECT channel_name, avg(views) AS norm FROM (SELECT DISTINCT channel_name, message_id, views FROM pictured) GROUP BY channel_name
+)
+SELECT object_class, count(*) AS posts, avg(views) AS avg_views, avg(views / nullif(norm, 0)) AS relative_views
+FROM pictured JOIN norms USING (channel_name) WHERE object_class IS NOT NULL GROUP BY object_class
+"""
+
+
 # ---------------------------------------------------------------------------
 # Detector output -> detection rows.
 
@@ -241,9 +264,13 @@ def append_detections(output: DataFrame, class_names: DataFrame, existing: DataF
     Ids follow (image_path, box_index), so a rerun on the same inputs assigns the
     same ids at any partitioning.  M is a scalar subquery evaluated on the cluster.
     """
-    rows = explode_detections(output, class_names)
     start = existing.select(F.coalesce(F.max("detection_id"), F.lit(0)).cast("long") + 1).scalar()
-    numbered = with_sequence_id(rows, ["image_path", "box_index"], "detection_id", start)
+    return number_detections(output, class_names, start)
+
+
+def number_detections(output: DataFrame, class_names: DataFrame, start: Column | int) -> DataFrame:
+    """Detection rows of a detector run with ids from ``start`` on, by image path and box."""
+    numbered = with_sequence_id(explode_detections(output, class_names), ["image_path", "box_index"], "detection_id", start)
     return numbered.select(*DETECTION_COLUMNS)
 
 
@@ -520,6 +547,36 @@ def _raw(spark, tables_dir):
     return read_table(spark, tables_dir, RAW_MESSAGES)
 
 
+def object_class_engagement(detections: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per object class: the posts picturing it, their mean views, and their views against their channel's norm.
+
+    Posts count once, with their highest views, however often they landed or were detected.  The norm is the
+    mean of a channel's pictured posts.  Each pictured post is one row with its few classes.
+    """
+    key = ["channel_name", "message_id"]
+    refs = _refs(detections).where("ref_id IS NOT NULL").select(
+        F.col("folder").alias("channel_name"), F.col("ref_id").alias("message_id"), "object_class"
+    )
+    classes = refs.groupBy(*key).agg(F.collect_set("object_class").alias("classes"))
+    views = raw.where("channel_name IS NOT NULL AND message_id IS NOT NULL AND views IS NOT NULL").groupBy(*key).agg(F.max("views").alias("views"))
+    pictured = views.join(classes, key)
+    norms = pictured.groupBy("channel_name").agg(F.avg("views").alias("norm"))
+    return (
+        pictured.join(norms, "channel_name")
+        .select("views", "norm", F.explode("classes").alias("object_class"))
+        .groupBy("object_class")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.avg("views").alias("avg_views"),
+            F.avg(F.when(F.col("norm") != 0, F.col("views") / F.col("norm"))).alias("relative_views"),
+        )
+    )
+
+
+def run_object_class_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return object_class_engagement(read_table(spark, tables_dir, DETECTED_OBJECTS), read_table(spark, tables_dir, RAW_MESSAGES))
+
+
 def run_explode_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_detections(read_table(spark, tables_dir, DETECTOR_OUTPUT), read_table(spark, tables_dir, CLASS_NAMES))
 

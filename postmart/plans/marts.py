@@ -178,6 +178,13 @@ class Warehouse:
     tables_dir: str
     as_of: dt.datetime | None = None
 
+    @classmethod
+    def over(cls, raw_messages: DataFrame, detected_objects: DataFrame, as_of: dt.datetime | None = None) -> Warehouse:
+        """The models over landing tables that are given instead of read from a folder."""
+        models = cls(raw_messages.sparkSession, "", as_of)
+        models.raw_messages, models.detected_objects = raw_messages, detected_objects
+        return models
+
     @cached_property
     def raw_messages(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, RAW_MESSAGES)

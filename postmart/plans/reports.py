@@ -167,6 +167,11 @@ def classification_distribution(enrichment: DataFrame) -> DataFrame:
     return vision_summary(enrichment).toDF("classification_category", "item_count", "mean_confidence_score")
 
 
+def _document(*fields: Column) -> Column:
+    """One JSON document.  Missing values are written as null, not left out."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("document")
+
+
 def export_report_json(
     summary: DataFrame, timelines: DataFrame, vision: DataFrame, classification: DataFrame
 ) -> DataFrame:
@@ -177,7 +182,7 @@ def export_report_json(
     are sorted inside the aggregate, never on the driver.
     """
     summary_doc = summary.agg(
-        F.to_json(F.struct(F.collect_list(F.struct(*summary.columns)).alias("data"))).alias("document")
+        _document(F.collect_list(F.struct(*summary.columns)).alias("data"))
     ).select(F.lit("summary").alias("report"), F.lit(None).cast("string").alias("channel_name"), "document")
 
     per_channel = timelines.groupBy("channel_name").agg(
@@ -190,9 +195,7 @@ def export_report_json(
     daily_doc = summary.select("channel_name").join(per_channel, "channel_name", "left").select(
         F.lit("daily").alias("report"),
         "channel_name",
-        F.to_json(
-            F.struct(F.col("channel_name").alias("channel"), F.coalesce("timeline", empty).alias("timeline"))
-        ).alias("document"),
+        _document(F.col("channel_name").alias("channel"), F.coalesce("timeline", empty).alias("timeline")),
     )
 
     def ranked(df: DataFrame, count_col: str) -> DataFrame:
@@ -203,13 +206,11 @@ def export_report_json(
     ordered_rows = F.transform(F.sort_array(F.collect_list("e")), lambda e: e["row"])
 
     vision_doc = ranked(vision, "total_detected").agg(
-        F.to_json(F.struct(ordered_rows.alias("vision_insights"))).alias("document")
+        _document(ordered_rows.alias("vision_insights"))
     ).select(F.lit("vision").alias("report"), F.lit(None).cast("string").alias("channel_name"), "document")
 
     class_doc = ranked(classification, "item_count").agg(
-        F.to_json(
-            F.struct(F.lit("success").alias("status"), ordered_rows.alias("classification_matrix"))
-        ).alias("document")
+        _document(F.lit("success").alias("status"), ordered_rows.alias("classification_matrix"))
     ).select(F.lit("classification").alias("report"), F.lit(None).cast("string").alias("channel_name"), "document")
 
     return summary_doc.unionByName(daily_doc).unionByName(vision_doc).unionByName(class_doc)

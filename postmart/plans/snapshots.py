@@ -10,17 +10,28 @@ shuffle.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from postmart.operators.order_statistics import exact_medians
 from postmart.plans.loads import _LAKE_RECORDS_CTE
-from postmart.session import new_work_dir
+from postmart.session import materialize, new_work_dir
 from postmart.sinks import tables as sink
+from postmart.sinks.claims import claim, last_claim
 from postmart.sources import lake
-from postmart.tables import LAKE_FILES, MESSAGE_COLUMNS, RAW_MESSAGES, read_table
+from postmart.tables import LAKE_FILES, MESSAGE_COLUMNS, RAW_MESSAGES, RAW_MESSAGES_SCHEMA, read_table
 
 KEY = ["channel_name", "message_id"]
 
+#: What a reader needs of the posts table; its files also keep each row's apply order.
+POSTS_SCHEMA = StructType([
+    StructField("channel_name", StringType()), *(field for field in RAW_MESSAGES_SCHEMA.fields if field.name != "channel_name"),
+    StructField("scrape_day", DateType()),
+])
+
 _LAKE_ACCEPTED_CTE = "WITH" + _LAKE_RECORDS_CTE + r""",
 accepted AS (
     SELECT TRY_CAST(regexp_extract(file_path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS scrape_day,
@@ -69,6 +80,31 @@ FROM per_day p LEFT JOIN firsts f
   ON f.channel_name = p.channel_name AND f.scrape_day IS NOT DISTINCT FROM p.scrape_day
 """
 
+POST_ENGAGEMENT_DECAY_SQL = _LAKE_ACCEPTED_CTE + """,
+captures AS (
+    SELECT channel_name, scrape_day - CAST(message_date AS DATE) AS age_days, views,
+           row_number() OVER (PARTITION BY channel_name, message_id, scrape_day
+                              ORDER BY modified_at DESC NULLS LAST, file_path DESC, idx DESC) AS place
+    FROM ordered WHERE views IS NOT NULL AND message_date IS NOT NULL AND scrape_day IS NOT NULL
+)
+SELECT channel_name, CAST(age_days AS INTEGER) AS age_days, count(*) AS posts, median(views) AS median_views
+FROM captures WHERE place = 1 GROUP BY channel_name, age_days
+"""
+
+SNAPSHOT_GAPS_SQL = _LAKE_ACCEPTED_CTE + """,
+days AS (
+    SELECT channel_name, scrape_day, min(message_id) AS first_id, max(message_id) AS top_id
+    FROM ordered WHERE scrape_day IS NOT NULL GROUP BY channel_name, scrape_day
+),
+earlier AS (
+    SELECT d.channel_name, d.scrape_day, d.first_id, max(e.scrape_day) AS previous_day, max(e.top_id) AS last_id
+    FROM days d JOIN days e ON e.channel_name = d.channel_name AND e.scrape_day < d.scrape_day
+    GROUP BY d.channel_name, d.scrape_day, d.first_id
+)
+SELECT channel_name, scrape_day, previous_day, last_id, first_id, first_id - last_id - 1 AS missing_ids
+FROM earlier WHERE first_id - last_id - 1 > 0
+"""
+
 DEDUPE_LATEST_SNAPSHOT_SQL = """
 WITH r AS (
     SELECT *, row_number() OVER (PARTITION BY channel_name, message_id
@@ -166,32 +202,54 @@ def merge_batch(state: DataFrame | None, batch: DataFrame) -> DataFrame:
                          "s.scrape_day", "s.applied")
 
 
-POSTS_TABLE = "posts"
+#: Message ids that lie together in one part of the posts table, and parts of a new table.
+PART_IDS = 1000
+PARTS = 256
+
+
+def _part(parts: int) -> Column:
+    """The part of the posts table that holds a post: one for each run of ids of a channel.
+
+    A scrape brings a channel's newest posts, which lie in one or two parts, and no channel fills one.
+    """
+    return F.pmod(F.xxhash64("channel_name", F.floor(F.col("message_id") / PART_IDS)), F.lit(parts)).cast("int")
+
 
+def _read_parts(spark: SparkSession, table_root: str, folders: dict[str, str], schema: StructType) -> DataFrame:
+    paths = [f"{table_root}/data/{version}/part={part}" for part, version in folders.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-def merge_into_posts_table(files: DataFrame, table_root: str) -> str:
-    """Merge a batch of lake files into the published current-state posts table.
 
-    The current version (if any) and the batch are merged by apply order and
-    written as a new committed version, so readers never see a half-merged
-    table, applying a batch twice leaves the rows unchanged, and a batch that
-    arrives late still ends in scrape-day order.  Returns the new version id.
+def merge_into_posts_table(files: DataFrame, table_root: str, anew: bool = False) -> int:
+    """Merge a batch of lake files into the current-state posts table; return its new version number.
+
+    Only the parts that the batch touches are read and written again; the new version names the folder of
+    every part.  A version is one small file, so readers never see a half-merged table, and if another
+    merge commits first, this one starts over from its result.  Applying a batch twice leaves the rows
+    unchanged, and a batch that arrives late still ends in scrape-day order.  With ``anew`` the table
+    is built from these files alone.
     """
     spark = files.sparkSession
-    current = (
-        sink.read_published(spark, table_root, POSTS_TABLE)
-        if sink.current_version(spark, table_root) is not None
-        else None
-    )
-    version = sink.new_version_id()
-    sink.write_version_table(merge_batch(current, snapshot_records(files)), table_root, version, POSTS_TABLE)
-    sink.commit_version(spark, table_root, version)
-    return version
+    batch = materialize(snapshot_records(files), "merge-batch")
+    state = merge_batch(None, batch)
+    while True:
+        number, text = last_claim(spark, f"{table_root}/versions")
+        table = json.loads(text) if text and not anew else {"parts": PARTS, "folders": {}}
+        folders, part = table["folders"], _part(table["parts"])
+        touched = [str(row[0]) for row in batch.select(part).distinct().collect()]
+        current = _read_parts(spark, table_root, {one: folders[one] for one in touched if one in folders}, state.schema)
+        data = sink.new_version_id()
+        merged = merge_batch(current, batch).withColumn("part", part)
+        merged.repartition("part").write.partitionBy("part").parquet(f"{table_root}/data/{data}")
+        table["folders"] = folders | dict.fromkeys(touched, data)
+        if claim(spark, f"{table_root}/versions", number + 1, json.dumps(table)):
+            return number + 1
 
 
 def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-state posts table in its published columns."""
-    merged = sink.read_published(spark, table_root, POSTS_TABLE)
+    text = last_claim(spark, f"{table_root}/versions")[1]
+    merged = _read_parts(spark, table_root, json.loads(text)["folders"] if text else {}, POSTS_SCHEMA)
     return merged.select(*KEY, "message_date", "message_text", "views", "forwards", "has_media",
                          F.col("scrape_day").alias("last_seen"))
 
@@ -241,8 +299,49 @@ def lake_snapshot_coverage(files: DataFrame) -> DataFrame:
     )
 
 
+def post_engagement_decay(files: DataFrame) -> DataFrame:
+    """Per channel and age of its posts in days, when captured: captures and their median views.
+
+    A post counts once for each scrape day that captured it, with its last record of that day.
+    """
+    recs = snapshot_records(files).where("views IS NOT NULL AND message_date IS NOT NULL AND scrape_day IS NOT NULL")
+    last = recs.groupBy(*KEY, "scrape_day").agg(F.max_by(F.struct("message_date", "views"), F.col("applied")).alias("last"))
+    captures = last.select(
+        "channel_name", F.datediff("scrape_day", F.to_date("last.message_date")).alias("age_days"), F.col("last.views").alias("views")
+    )
+    medians = exact_medians(materialize(captures, "captures"), ["channel_name", "age_days"], "views")
+    return medians.select("channel_name", "age_days", F.col("n").alias("posts"), F.col("median").alias("median_views"))
+
+
+def snapshot_gaps(files: DataFrame) -> DataFrame:
+    """Snapshots that don't reach back to the newest post captured before them.
+
+    Records are first reduced to one row per channel and scrape day, from which the largest id of
+    all earlier days follows.  ``missing_ids`` bounds the lost posts from above: channels skip ids too.
+    """
+    days = snapshot_records(files).where("scrape_day IS NOT NULL").groupBy("channel_name", "scrape_day").agg(
+        F.min("message_id").alias("first_id"), F.max("message_id").alias("top_id")
+    )
+    by_day = Window.partitionBy("channel_name").orderBy("scrape_day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        days.withColumn("previous_day", F.lag("scrape_day").over(by_day)).withColumn("last_id", F.max("top_id").over(earlier))
+        .withColumn("missing_ids", F.col("first_id") - F.col("last_id") - 1)
+        .where("missing_ids > 0")
+        .select("channel_name", "scrape_day", "previous_day", "last_id", "first_id", "missing_ids")
+    )
+
+
 # ---------------------------------------------------------------------------
 
+def run_post_engagement_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_engagement_decay(read_table(spark, tables_dir, LAKE_FILES))
+
+
+def run_snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot_gaps(read_table(spark, tables_dir, LAKE_FILES))
+
+
 def run_lake_snapshot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_snapshot_coverage(read_table(spark, tables_dir, LAKE_FILES))
 

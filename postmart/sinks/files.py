@@ -17,17 +17,22 @@ from pyspark.sql.types import StructType
 
 from postmart.plans.media import DEFAULT_SCRAPE_DAY, scrape_feed_to_lake, store_channel_media
 from postmart.session import new_work_dir
+from postmart.sinks.claims import UNMARKED
 from postmart.tables import FEED_POSTS, IMAGE_FILES, TELEGRAM_MESSAGES_SCHEMA, read_table
 
 SNAPSHOT_PARTITIONS = ["scrape_date", "channel"]
 
 
-def write_lake_snapshots(records: DataFrame, lake_root: str) -> None:
-    """Write scrape records (see ``scrape_feed_to_lake``) as the day's snapshots."""
+def write_lake_snapshots(records: DataFrame, lake_root: str, mark: bool = True) -> None:
+    """Write scrape records (see ``scrape_feed_to_lake``) as the day's snapshots.
+
+    Without ``mark`` there is no success marker, for a folder that is committed later.
+    """
     out = records.withColumn("channel", F.col("channel_name"))
+    options = {} if mark else dict([UNMARKED])
     (
         out.repartition(*SNAPSHOT_PARTITIONS)
-        .write.mode("overwrite")
+        .write.mode("overwrite").options(**options)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*SNAPSHOT_PARTITIONS)
         .json(lake_root, ignoreNullFields=False)

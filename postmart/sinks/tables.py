@@ -48,6 +48,11 @@ def write_version_table(df: DataFrame, root: str, version: str, table: str) -> s
     return path
 
 
+def is_committed(spark: SparkSession, root: str, version: str) -> bool:
+    marker, fs = _fs(spark, f"{root.rstrip('/')}/{COMMITTED}/{version}")
+    return fs.exists(marker)
+
+
 def commit_version(spark: SparkSession, root: str, version: str) -> None:
     """Mark a fully written version as the current one (a single atomic file create)."""
     marker, fs = _fs(spark, f"{root.rstrip('/')}/{COMMITTED}/{version}")

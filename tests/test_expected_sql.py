@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same, duck
-from postmart.plans import approx, detections, loads, marts, media, posts, quality, refresh, reports, snapshots, staging
+from postmart.plans import approx, daily, detections, loads, marts, media, posts, quality, refresh, reports, scrape, snapshots, staging
 from postmart.sinks import files, landing
 from postmart.streaming import aggregates
 
@@ -40,6 +40,12 @@ PAIRS = [
     (snapshots.run_merge_latest_posts, snapshots.MERGE_LATEST_POSTS_SQL),
     (snapshots.run_view_growth_across_snapshots, snapshots.VIEW_GROWTH_ACROSS_SNAPSHOTS_SQL),
     (snapshots.run_post_first_seen_latency, snapshots.POST_FIRST_SEEN_LATENCY_SQL),
+    (snapshots.run_post_engagement_decay, snapshots.POST_ENGAGEMENT_DECAY_SQL),
+    (snapshots.run_snapshot_gaps, snapshots.SNAPSHOT_GAPS_SQL),
+    (detections.run_object_class_engagement, detections.OBJECT_CLASS_ENGAGEMENT_SQL),
+    (landing.run_backfill_missing_posts, loads.BACKFILL_MISSING_POSTS_SQL),
+    (scrape.run_scrape_to_current_posts, scrape.SCRAPE_TO_CURRENT_POSTS_SQL),
+    (daily.run_daily_warehouse_run, daily.DAILY_WAREHOUSE_RUN_SQL),
     (snapshots.run_lake_snapshot_coverage, snapshots.LAKE_SNAPSHOT_COVERAGE_SQL),
     (posts.run_top_posts_by_views, posts.TOP_POSTS_BY_VIEWS_SQL),
     (posts.run_media_engagement_lift, posts.MEDIA_ENGAGEMENT_LIFT_SQL),

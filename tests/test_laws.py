@@ -1,5 +1,8 @@
 """Relations that must hold between the reports, checked on whole tables."""
 
+import datetime as dt
+import decimal
+import json
 import os
 
 import pytest
@@ -72,3 +75,25 @@ def test_reports_from_posts_equal_reports_over_marts(w):
         from_posts = reports.channel_daily_metrics_from_posts(w.fact_posts, channel).collect()
         over_marts = reports.channel_daily_metrics(w.fct_messages, w.dim_channels, w.dim_dates, channel).collect()
         assert [tuple(r) for r in from_posts] == [tuple(r) for r in over_marts]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_report_documents_hold_every_field_of_the_reports(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+
+    def rows(df):
+        plain = {dt.date: str, decimal.Decimal: float}  # as JSON has them
+        return [{k: plain.get(type(v), lambda x: x)(v) for k, v in r.asDict().items()} for r in df.collect()]
+
+    documents = {(r.report, r.channel_name): json.loads(r.document) for r in reports.run_export_report_json(spark, tables).collect()}
+    summary = rows(reports.run_channel_summary(spark, tables))
+    assert sorted(documents["summary", None]["data"], key=str) == sorted(summary, key=str)
+    for name, key, report in (("vision", "vision_insights", reports.run_vision_summary),
+                              ("classification", "classification_matrix", reports.run_classification_distribution)):
+        assert sorted(documents[name, None][key], key=str) == sorted(rows(report(spark, tables)), key=str)
+    days = rows(reports.run_all_channel_timelines(spark, tables))
+    assert {name for report, name in documents if report == "daily"} == {r["channel_name"] for r in summary}
+    for (report, name), document in documents.items():
+        if report == "daily":
+            own = [{k: v for k, v in r.items() if k != "channel_name"} for r in days if r["channel_name"] == name]
+            assert document == {"channel": name, "timeline": sorted(own, key=lambda r: r["full_date"], reverse=True)}

@@ -139,18 +139,50 @@ def test_posts_table_merges_batches_idempotently_in_scrape_day_order(spark):
     assert [(r[1], r[4], r[7]) for r in first] == [(1, 9, dt.date(2026, 1, 3)), (2, 7, dt.date(2026, 1, 1))]
 
 
-def test_only_one_whole_json_value_is_a_valid_body(spark):
-    from postmart.sources import exports, lake
-
-    good = '{"messages": [{"id": 1, "type": "message"}]}'
-    repeated = '{"messages": [{"id": 1, "type": "message"}, {"id": 2, "id": 3, "type": "message"}]}'
-    bodies = [good, good + " junk", good + good, good[:-4], "\ufeff" + good, '{"name": "y"}', '{"messages": 5}', repeated]
-    report = sorted(exports.parse_report(_export(spark, bodies)).collect(), key=lambda r: r.file_path)
-    assert [r.status for r in report] == ["ok", "unparseable", "unparseable", "unparseable", "unparseable", "no_messages", "no_messages", "ok"]
-    assert (report[-1].entries, report[-1].kept, report[-1].skipped) == (2, 1, 1)
-    files = _lake(spark, [(f"lake/2026-01-01/{n}.json", body) for n, body in enumerate(["[]", "[] junk", "{}", "[", "\ufeff[]"])])
-    problems = {r.file_path[-6]: r.problem for r in lake.file_problems(files).collect()}
-    assert problems == {"1": "unparseable", "2": "not_array", "3": "unparseable", "4": "unparseable"}
+BODIES = [
+    '{"messages": [{"id": 1, "type": "message"}]}', '{"messages": []} \n', '{"messages": [{"id": 1}, {"id": 2, "id": 3, "type": "message"}]}',
+    '{"name": "y"}', '{"messages": 5}', "null", "7", '"text"', '{"messages": [{"text": "\\ud800", "n": 1e999}]}', '{"messages": [1], "messages": []}',
+    "", "[", '{"messages": [', '\ufeff{"messages": []}', '{"messages": []} junk', '{"messages": []}{}', "{'messages': []}", '{"messages": [NaN]}',
+    '{"messages": [-Infinity]}', '{"messages": []},"x":1', '{"messages": []},"end":1}', '{"messages": []},"value":{"messages": []}',
+    '{"messages": []}}', '{"messages": [],}', '{"messages": [01]}', '{"messages": ["a\tb"]}', '{"messages": []} // note',
+]
+
+
+def test_bodies_are_valid_exactly_if_python_reads_them(spark):
+    from postmart.sources import exports
+
+    def refuse(name):
+        raise ValueError(name)
+
+    def status(body):
+        try:
+            value = json.loads(body, parse_constant=refuse)
+        except ValueError:
+            return "unparseable", None
+        messages = value.get("messages") if isinstance(value, dict) else None
+        return ("ok", len(messages)) if isinstance(messages, list) else ("no_messages", None)
+
+    report = {r.file_path: (r.status, r.entries) for r in exports.parse_report(_export(spark, BODIES)).collect()}
+    files = sorted(_export(spark, BODIES).collect(), key=lambda r: r.file_path)
+    assert report == {r.file_path: status(r.body) for r in files}
+
+
+def test_a_repeated_key_takes_its_last_value(spark):
+    from postmart.sources import exports
+
+    rows = exports.export_messages(_export(spark, [BODIES[2]])).collect()
+    assert [r.message_id for r in rows] == [3]
+
+
+def test_lake_bodies_and_numbers_that_no_column_holds(spark):
+    from postmart.sources import lake
+
+    record = {"message_id": 1, "channel_name": "c", "message_date": None, "message_text": "", "views": 1, "forwards": 0, "has_media": False}
+    bodies = ["[]", "[] junk", "{}", "[", "\ufeff[]", '[],"z":0', "[NaN]",
+              *(json.dumps([record | {"views": v}]) for v in ("12", "12\n", 3_000_000_000, 2_147_483_647))]
+    files = _lake(spark, [(f"lake/2026-01-01/{n:02d}.json", body) for n, body in enumerate(bodies)])
+    problems = {int(r.file_path[-7:-5]): r.problem for r in lake.file_problems(files).collect()}
+    assert problems == dict.fromkeys([1, 3, 4, 5, 6], "unparseable") | {2: "not_array", 8: "bad_type", 9: "bad_type"}
 
 
 def test_written_snapshots_load_like_any_lake_file(spark):
