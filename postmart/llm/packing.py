@@ -140,9 +140,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataFra
 
         for batch in batches:
             for part in slices(batch):
-                texts = [text or "" for text in part.column("text").to_pylist()]
                 found = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(texts), strict=True):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text")), strict=True):
                     found.extend(packer.add(doc_id, ids + end))
                 if found:
                     yield rows(found)

@@ -89,7 +89,7 @@ def write_store(docs: DataFrame, vocabulary: str, path: str) -> None:
         doc_ids, encoded = [], []
         for batch in batches:
             for part in slices(batch):
-                found = encode([text or "" for text in part.column("text").to_pylist()])
+                found = encode(part.column("text"))
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), found, strict=True):
                     doc_ids.append(doc_id)
                     encoded.append(ids)

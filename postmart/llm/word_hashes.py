@@ -88,6 +88,14 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = 4 * SEGMENT_B
         low = high
 
 
+def hash_ranges(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Hashes of byte ranges: equal bytes have equal hashes, wherever they lie."""
+    up, down = _power_tables(len(raw))
+    total = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(values[raw] * up[: len(raw)], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def _segment_words(
     raw: np.ndarray, cuts: np.ndarray, values: np.ndarray, separators: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -100,10 +108,7 @@ def _segment_words(
     starts[inner] = word[inner + 1]
     ends[inner - 1] = word[inner]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    up, down = _power_tables(len(raw))
-    total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(values[raw] * up[: len(raw)], out=total[1:])
-    return first, mix((total[last] - total[first]) * down[first])
+    return first, hash_ranges(raw, first, last, values)
 
 
 def hash_words(

@@ -5,10 +5,12 @@ import tempfile
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
-from postmart.llm import grammar, packing, token_store
-from postmart.llm.tokens import PartEncoder, ids_crc32, tokenizer_path
+from postmart.llm import grammar, packing, token_store, tokens
+from postmart.llm.tokens import ids_crc32, tokenizer_path
 from tests.llm.conftest import ODD_ROWS
 
 VOCABULARIES = ("byte_bpe_50k.json", "word_bpe_49k.json")
@@ -20,13 +22,24 @@ def _encode(name, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-def test_cached_encoding_equals_the_library():
+#: Characters that vocabularies and texts split at, or nearly do.
+ODD_PIECES = [
+    "a", "b", "é", "ß", "×", "÷", "É", "İ", "ñ", "\u0301", "≠", "«", "»", "¿", "ሰላም", "፡", "日", "😀", " ", "  ", "\n", "\n\n", "\t", "\r\n",
+    "\xa0", "\u2009", "\u3000", "\x85", "\x1c", "\x00", ",", ".", "!", "<", "-", "_", "'", "'s", "'t", "1", "23", "don't", "word", "Word", "<|endoftext|>",
+]
+
+
+@pytest.mark.parametrize("segment", [1 << 20, 3000])
+def test_cached_encoding_equals_the_library(monkeypatch, segment):
+    monkeypatch.setattr(tokens, "SEGMENT_BYTES", segment)
     rng = random.Random(3)
-    texts = ["".join(rng.choice("ab. \n'1É²_,́\t-<") for _ in range(40)) for _ in range(2000)]
-    texts += [text or "" for _, text, _ in ODD_ROWS]
+    texts = ["".join(rng.choices(ODD_PIECES, k=rng.randrange(15))) for _ in range(8000)]
+    texts += [text for _, text, _ in ODD_ROWS] + ["x" * 10_000 + " y"]
     for name in VOCABULARIES:
-        got = [np.frombuffer(ids, "<u4").tolist() for ids in PartEncoder(tokenizer_path(name)).encode(texts)]
-        assert got == _encode(name, texts)
+        encoder = tokens.PartEncoder(tokenizer_path(name))
+        for part in (texts[:4000], texts[4000:], texts[:100]):
+            got = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(part, pa.string()))]
+            assert got == _encode(name, part)
 
 
 def test_grammar_round_trip_and_random_access():
@@ -79,7 +92,7 @@ def test_packing_places_every_id_once_without_padding(odd, empty):
         assert ends <= 4096 and ends & (ends - 1) == 0
     encoded = _encode(VOCABULARIES[1], [text for _, text, _ in ODD_ROWS])
     assert sum(piece.length for piece in pieces) == sum(len(ids) + 1 for ids in encoded)
-    long = np.array([*encoded[-1], 2], "<u4")
+    long = np.array([*next(ids for ids, row in zip(encoded, ODD_ROWS, strict=True) if row[0] == 10), 2], "<u4")
     mine = sorted((p for p in pieces if p.doc_id == 10), key=lambda p: p.start)
     assert [p.start for p in mine] == [0, *np.cumsum([p.length for p in mine])[:-1]]
     assert all(p.ids_crc32 == ids_crc32(long[p.start : p.start + p.length].tobytes()) for p in mine)
