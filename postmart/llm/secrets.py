@@ -65,9 +65,31 @@ FALSE_DISCOVERY_RATE = 0.001
 
 _SYMBOLS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/-_"
 
+#: Values that are combined at a time, characters that are counted at a time, and a place behind any text.
+RUNNING_BLOCK = 64
+CHUNK_CHARACTERS = 1024
+LAST = (1 << 31) - 1
+
 SPANS = "array<struct<start: int, end: int, rank: int, kind: string, value: string>>"
 
 
+def _running(values: Column, start: Column, combine) -> Column:
+    """For every value, ``start`` combined with all values before it.
+
+    Values are combined in blocks, and then within each, so very long arrays take little more than linear time.
+    """
+    block = F.lit(RUNNING_BLOCK)
+
+    def spread(before: Column) -> Column:
+        return F.transform(values, lambda _, at: F.aggregate(
+            F.slice(values, at - at % block + 1, at % block), F.get(before, F.floor(at / block).cast("int")), combine))
+
+    firsts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), block)
+    sums = F.transform(firsts, lambda at: F.aggregate(F.slice(values, at + 1, block), start, combine))
+    before = F.aggregate(sums, F.array(start), lambda found, one: F.concat(found, F.array(combine(F.element_at(found, -1), one))))
+    return F.when(F.size(values) > 0, let(before, spread)).otherwise(values)
+
+
 def _matches(text: Column, pattern: str, group: int, rank: int, kind: str) -> Column:
     """All matches of a pattern, left to right, with code point positions.
 
@@ -76,14 +98,14 @@ def _matches(text: Column, pattern: str, group: int, rank: int, kind: str) -> Co
     regex = F.lit(pattern)
 
     def located(found: Column) -> Column:
-        def step(state: Column, at: Column) -> Column:
-            start = state["next"] + F.length(F.get(found["gaps"], at))
+        lengths = F.zip_with(F.slice(found["gaps"], 1, F.size(found["hits"])), found["hits"], lambda gap, hit: F.length(gap) + F.length(hit))
+
+        def span(before: Column, at: Column) -> Column:
+            start = before + F.length(F.get(found["gaps"], at))
             end = start + F.length(F.get(found["hits"], at))
-            span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), F.get(found["values"], at).alias("value"))
-            return F.struct(end.alias("next"), F.concat(state["spans"], F.array(span)).alias("spans"))
+            return F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), F.get(found["values"], at).alias("value"))
 
-        empty = F.struct(F.lit(0).alias("next"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(found["hits"]) - 1), empty, step, lambda state: state["spans"])
+        return let(lengths, lambda known: F.transform(_running(known, F.lit(0), lambda total, one: total + one), span))
 
     parts = F.struct(
         F.regexp_extract_all(text, regex, F.lit(0)).alias("hits"),
@@ -189,27 +211,52 @@ def random_spans(text: Column) -> Column:
 
 def secret_spans(text: Column) -> Column:
     """All spans of a text, by start and then kind: the known ones, and random tokens outside them."""
-    both = F.struct(known_spans(text).alias("known"), random_spans(text).alias("random"))
-    return let(both, lambda found: F.array_sort(F.concat(
-        found["known"],
-        F.filter(found["random"], lambda one: ~F.exists(found["known"], lambda base: (base["start"] < one["end"]) & (one["start"] < base["end"]))),
-    )))
+    def apart(spans: Column) -> Column:
+        """Without random spans that a known one before or behind them reaches into."""
+        known = lambda span: span["kind"] != RANDOM
+        ends = F.transform(spans, lambda span: F.when(known(span), span["end"]).otherwise(0))
+        starts = F.reverse(F.transform(spans, lambda span: F.when(known(span), span["start"]).otherwise(LAST)))
+        around = F.struct(
+            let(ends, lambda found: _running(found, F.lit(0), lambda a, b: F.greatest(a, b))).alias("before"),
+            F.reverse(let(starts, lambda found: _running(found, F.lit(LAST), lambda a, b: F.least(a, b)))).alias("behind"),
+        )
+        return let(around, lambda near: F.filter(spans, lambda span, at: known(span) | (
+            (F.get(near["before"], at) <= span["start"]) & (F.get(near["behind"], at) >= span["end"]))))
+
+    def merged(found: Column) -> Column:
+        return F.when(F.size(found["random"]) == 0, found["known"]).otherwise(let(F.array_sort(F.concat(found["known"], found["random"])), apart))
+
+    return let(F.struct(known_spans(text).alias("known"), random_spans(text).alias("random")), merged)
+
+
+def _between(chunks: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text given in chunks, which spares counting from its beginning."""
+    size = F.lit(CHUNK_CHARACTERS)
+    first, last = F.floor(start / size).cast("int"), F.floor(end / size).cast("int")
+    head, tail = F.coalesce(F.get(chunks, first), F.lit("")), F.coalesce(F.get(chunks, last), F.lit(""))
+    middle = F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), "")
+    return F.when(first == last, F.substring(head, start % size + 1, end - start)).otherwise(
+        F.concat(F.substring(head, start % size + 1, size), middle, F.substring(tail, F.lit(1), end % size))
+    )
 
 
 def redact(text: Column, mask: str = "[secret]") -> Column:
     """The text with every secret span replaced by a mask; overlapping spans give one mask."""
-    def masked(spans: Column) -> Column:
-        def step(state: Column, span: Column) -> Column:
-            kept = F.when(
-                span["start"] >= state["next"],
-                F.concat(state["text"], F.substring(text, state["next"] + 1, span["start"] - state["next"]), F.lit(mask)),
-            ).otherwise(state["text"])
-            return F.struct(F.greatest(state["next"], span["end"]).alias("next"), kept.alias("text"))
-
-        start = F.struct(F.lit(0).alias("next"), F.lit("").alias("text"))
-        return F.aggregate(spans, start, step, lambda state: F.concat(state["text"], F.substring(text, state["next"] + 1, F.length(text))))
-
-    return let(secret_spans(text), lambda spans: F.when(F.size(spans) > 0, masked(spans)).otherwise(text))
+    def masked(state: Column) -> Column:
+        spans, chunks = state["spans"], state["chunks"]
+
+        def joined(ends: Column) -> Column:
+            """Every span adds the text since the last one and a mask, unless an earlier span reaches into it."""
+            pieces = F.transform(spans, lambda span, at: F.when(
+                span["start"] >= F.get(ends, at), F.concat(_between(chunks, F.get(ends, at), span["start"]), F.lit(mask))).otherwise(""))
+            rest = _between(chunks, F.greatest(F.element_at(ends, -1), F.element_at(spans, -1)["end"]), F.length(text))
+            return F.concat(F.array_join(pieces, ""), rest)
+
+        return let(F.transform(spans, lambda span: span["end"]), lambda own: let(_running(own, F.lit(0), lambda a, b: F.greatest(a, b)), joined))
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARACTERS}}}"), 0)
+    return let(secret_spans(text), lambda spans: F.when(
+        F.size(spans) > 0, let(F.struct(spans.alias("spans"), chunks.alias("chunks")), masked)).otherwise(text))
 
 
 def _described(spans: Column) -> Column:
