@@ -8,10 +8,13 @@ A document is the set of its word shingles.  Documents with the same set are one
    values that must agree is a key.  By the pigeonhole principle any two signatures that differ in
    fewer than ``chunks * (CHUNK_ERRORS + 1)`` values share a key.  The number of chunks is chosen so that
    a pair at the threshold is missed less than once in 100,000 times.
-3. Sets that share a key belong to one family (connected by links to the key's smallest node, so no
-   key lists its pairs).  Within a family, links are confirmed on the full sets.  Large families are
-   cut into parts, and every two parts meet in a task of their own.
-4. Connected links form the classes of near duplicates.
+3. Sets that share a key are candidates, but no key lists its pairs.  First every set meets the smallest
+   one it shares a key with, and a few others, and links are confirmed on the full sets.  That puts most
+   copies of a text into one class.
+4. Only where a key still holds sets of different classes, its sets form a family (connected over all such
+   keys).  Each member of a family outside its largest class meets all others.  So no link is lost, and
+   a family costs its size times its number of odd members, not its size squared.
+5. Connected links form the classes of near duplicates.
 """
 
 from __future__ import annotations
@@ -31,8 +34,10 @@ from postmart.llm.word_hashes import hash_windows, hash_words, mix, slices
 VALUE_BITS = 16
 CHUNK = 4
 CHUNK_ERRORS = 1
-#: Shingles of a family that one task may hold; larger families are cut into parts.
-TASK_SHINGLES = 4_000_000
+#: Shingles of one part of a family; a task holds two parts.
+PART_SHINGLES = 1_000_000
+#: Sets of a group that all others of it meet first.
+FIRST_SETS = 3
 #: Size of the bit filter that spares texts from the shuffle: 64 bits in each of these rows at most.
 FILTER_WORDS = 1 << 20
 
@@ -139,36 +144,126 @@ def possible_matches(table: DataFrame, wanted: DataFrame, name: str) -> DataFram
     )
 
 
-def _links_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For every set, a representative of its class among these sets.
+def _first_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For every set, a representative of its class, found by comparing all with the first few."""
+    sizes = np.array([len(one) for one in sets])
+    every = np.concatenate(sets)
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    label = np.arange(len(sets))
+    for at in range(min(FIRST_SETS, len(sets))):
+        places = np.minimum(np.searchsorted(sets[at], every), sizes[at] - 1)
+        common = np.add.reduceat(sets[at][places] == every, starts, dtype=np.int64)
+        _merge(label, np.flatnonzero(100 * common >= percent * (sizes + sizes[at] - common)))
+    return label
+
+
+def _merge(label: np.ndarray, linked: np.ndarray) -> None:
+    merged = np.unique(label[linked])
+    if len(merged) > 1:
+        label[np.isin(label, merged)] = merged[0]
+
 
-    An inverted index counts the shingles a set has in common with all others at once.  A set's
-    row is only worked out while some set outside its class could still join.
+def _links_within(sets: list[np.ndarray], percent: int, known: np.ndarray) -> np.ndarray:
+    """For every set, a representative of its class among these sets; sets with equal ``known`` are linked.
+
+    An inverted index counts the shingles a set has in common with all others at once.  The sets come with
+    the largest known class last, so its members are never compared with each other.
     """
     count = len(sets)
-    sizes = np.array([len(one) for one in sets])
+    sizes = np.array([len(one) for one in sets], np.int64)
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(count), sizes)
-    order = np.argsort(codes, kind="stable")
-    postings = owner[order]
+    codes = codes.astype(np.int32)
+    postings = np.repeat(np.arange(count, dtype=np.int32), sizes)[np.argsort(codes, kind="stable")]
     ends = np.cumsum(np.bincount(codes))
     starts = np.concatenate([[0], ends[:-1]])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    label = np.arange(count)
+    _, first, group = np.unique(known, return_index=True, return_inverse=True)
+    label = first[group]
     for at in range(count):
-        if (label == label[0]).all():
+        if (label[at:] == label[at]).all():
             break
         mine = codes[bounds[at] : bounds[at + 1]]
         lengths = ends[mine] - starts[mine]
         places = np.repeat(starts[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths) + np.arange(lengths.sum())
         common = np.bincount(postings[places], minlength=count)
-        linked = np.flatnonzero(100 * common >= percent * (sizes + sizes[at] - common))
-        merged = np.unique(label[linked])
-        if len(merged) > 1:
-            label[np.isin(label, merged)] = merged[0]
+        _merge(label, np.flatnonzero(100 * common >= percent * (sizes + sizes[at] - common)))
     return label
 
 
+def _confirmed(docs: DataFrame, placed: DataFrame, shingle: int, percent: int, first: bool) -> DataFrame:
+    """Links between nodes of one task, confirmed on their full sets: ``a`` and ``b``.
+
+    ``placed`` has ``doc_id``, ``node``, ``task`` and ``known``, the node's class so far.  With ``first``, the
+    sets only meet the first few of their task.
+    """
+    def links(table: pa.Table) -> pa.Table:
+        found: dict[bytes, tuple[int, np.ndarray]] = {}
+        for batch in table.combine_chunks().to_batches():
+            for part in slices(batch):
+                hashes, bounds = shingle_sets(part.column("text"), shingle)
+                nodes = zip(part.column("node").to_pylist(), part.column("known").to_pylist(), set_nodes(hashes, bounds), strict=True)
+                for at, (node, known, name) in enumerate(nodes):
+                    if node == name:  # else another text with the same doc_id
+                        found[node] = known, hashes[bounds[at] : bounds[at + 1]]
+        names = sorted(found)
+        known = np.array([found[name][0] for name in names], np.int64)
+        if names and not first:
+            _, group, members = np.unique(known, return_inverse=True, return_counts=True)
+            order = np.lexsort((group, members[group]))
+            names, known = [names[at] for at in order], known[order]
+        sets = [found[name][1] for name in names]
+        found.clear()
+        label = [] if not sets else _first_links(sets, percent) if first else _links_within(sets, percent, known)
+        linked = [(names[one], names[at]) for at, one in enumerate(label) if one != at]
+        return pa.table({"a": pa.array([a for a, _ in linked], pa.binary()), "b": pa.array([b for _, b in linked], pa.binary())})
+
+    # Written first, so that Spark knows its size when it joins the texts.
+    placed = stored(placed.select("doc_id", "node", "task", "known"), "near-duplicate-tasks")
+    likely = possible_matches(docs, placed, "doc_id")
+    texts = placed.join(likely, placed["doc_id"].eqNullSafe(likely["doc_id"])).select("task", "node", "known", "text")
+    return stored(texts.groupBy("task").applyInArrow(links, "a binary, b binary"), "near-duplicate-links")
+
+
+def _parts(shingles: Column) -> Column:
+    return F.ceil(shingles / PART_SHINGLES).cast("int")
+
+
+def _first_tasks(nodes: DataFrame, near: DataFrame) -> DataFrame:
+    """Each node with the smallest one it shares a key with; that one is in every part of its group."""
+    centres = near.groupBy("b").agg(F.min("a").alias("group")).select(F.col("b").alias("short"), "group")
+    members = centres.join(nodes, "short")
+    sizes = members.groupBy("group").agg(_parts(F.sum("n_shingles")).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    own = members.join(sizes, "group").select("doc_id", "node", "short", "group", part.alias("part"))
+    centre = sizes.join(nodes, sizes["group"] == nodes["short"]).select(
+        "doc_id", "node", "short", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return own.unionByName(centre).select("doc_id", "node", F.xxhash64("group", "part").alias("task"), F.col("short").alias("known"))
+
+
+def _family_tasks(nodes: DataFrame, keyed: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes that share a key with nodes of another class, so that all pairs between classes meet."""
+    found = connected_components(links).select("node", F.xxhash64("component").alias("known"))
+    known = stored(nodes.join(found, "node", "left").withColumn("known", F.coalesce("known", F.xxhash64("node"))), "near-duplicate-known")
+    labelled = keyed.join(known.select("short", "known"), "short")
+    apart = labelled.groupBy("key").agg(F.min("short").alias("a"), F.min("known").alias("least"), F.max("known").alias("most"))
+    near = keyed.join(apart.filter("least != most").select("key", "a"), "key").select("a", F.col("short").alias("b"))
+    families = connected_components(near.filter("a != b")).select(F.col("node").alias("short"), F.col("component").alias("family"))
+    members = stored(families.join(known, "short"), "near-duplicate-families")
+    by_class = members.groupBy("family", "known").agg(F.sum("n_shingles").alias("size"))
+    largest = by_class.groupBy("family").agg(F.max(F.struct("size", "known")).alias("top"), F.sum("size").alias("size"))
+    cut = largest.select("family", F.col("top.known").alias("top"), _parts(F.col("top.size")).alias("inner"),
+                         _parts(F.col("size") - F.col("top.size")).alias("outer"))
+    name = F.xxhash64("node")
+    part = F.when(F.col("known") == F.col("top"), F.pmod(name, F.col("inner"))).otherwise(F.col("inner") + F.pmod(name, F.col("outer")))
+    placed = members.join(cut, "family").withColumn("part", part.cast("int"))
+    # Parts of the largest class only meet those of the others.
+    others = F.sequence(F.when(F.col("part") < F.col("inner"), F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    return (
+        placed.select("doc_id", "node", "known", "family", "part", F.explode(others).alias("other")).filter("part != other")
+        .withColumn("task", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")))
+    )
+
+
 def classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Near-duplicate class of every document.
 
@@ -192,39 +287,12 @@ def classes(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     # families are merged, which only adds pairs to confirm.
     keyed = nodes.select("short", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("short").alias("a"), F.max("short").alias("last")).filter("a != last").drop("last")
-    near = keyed.join(shared, "key").select("a", F.col("short").alias("b")).filter("a != b")
-    families = connected_components(near).selectExpr("node AS short", "component AS family")
-    members = stored(families.join(nodes.drop("keys"), "short").drop("short"), "near-duplicate-families")
-    parts = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("parts"))
-    # With several parts, a document goes to the task of its part and each other part.
-    other = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda part: part != F.col("part"))
-    )
-    # Written first, so that Spark knows its size when it joins the texts.
-    placed = stored(
-        members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-        .select("doc_id", "node", "family", "part", F.explode(other).alias("other"))
-        .select("doc_id", "node", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")).alias("task")),
-        "near-duplicate-tasks",
-    )
-
-    def confirmed(table: pa.Table) -> pa.Table:
-        found: dict[bytes, np.ndarray] = {}
-        for batch in table.combine_chunks().to_batches():
-            for part in slices(batch):
-                hashes, bounds = shingle_sets(part.column("text"), shingle)
-                for at, (node, name) in enumerate(zip(part.column("node").to_pylist(), set_nodes(hashes, bounds), strict=True)):
-                    if node == name:  # else another text with the same doc_id
-                        found[node] = hashes[bounds[at] : bounds[at + 1]]
-        names = sorted(found)
-        label = _links_within([found[name] for name in names], percent) if names else []
-        linked = [(names[one], names[at]) for at, one in enumerate(label) if one != at]
-        return pa.table({"a": pa.array([a for a, _ in linked], pa.binary()), "b": pa.array([b for _, b in linked], pa.binary())})
-
-    likely = possible_matches(narrow, placed, "doc_id")
-    texts = placed.join(likely, placed["doc_id"].eqNullSafe(likely["doc_id"])).select("task", "node", "text")
-    links = texts.groupBy("task").applyInArrow(confirmed, "a binary, b binary")
-    linked = connected_components(links)
+    keyed = stored(keyed.join(shared, "key"), "near-duplicate-keys")
+    near = keyed.select("a", F.col("short").alias("b")).filter("a != b")
+    plain = nodes.drop("keys")
+    first = _confirmed(narrow, _first_tasks(plain, near), shingle, percent, first=True)
+    rest = _confirmed(narrow, _family_tasks(plain, keyed.drop("a"), first), shingle, percent, first=False)
+    linked = connected_components(first.unionByName(rest))
     named = (
         nodes.select("node", "doc_id").join(linked, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
