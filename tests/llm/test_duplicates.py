@@ -1,6 +1,7 @@
 """Near duplicates, repeated passages and benchmark leaks against brute force."""
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -117,3 +118,36 @@ def test_benchmark_items_are_found_even_if_edited(spark, odd, empty):
     near = long.replace("term30 ", "")
     found = find_contamination(spark.createDataFrame([(1, f"a b {near} c d")], "doc_id long, text string"), spark.createDataFrame([(1, long)], "item_id long, text string"))
     assert 0.8 <= found.first().similarity < 1
+
+
+def _shingles(words):
+    return {tuple(words[at : at + 5]): sum(map(len, words[at : at + 5])) for at in range(len(words) - 4)}
+
+
+def test_recall_of_edited_items_against_all_windows(spark, data_root):
+    """Copies with up to four words in a hundred changed, against every window of every document."""
+    dice = random.Random(11)
+    rows = spark.read.parquet(os.path.join(data_root, "sf0.01", "benchmark.parquet")).collect()
+    items = {r.item_id: words for r in rows if len(words := re.findall(r"[^\W_]+", r.text.lower())) >= 5}
+    docs = {}
+    for doc_id in range(600):
+        copy = list(dice.choice(list(items.values())))
+        for _ in range(dice.randrange(len(copy) // 25 + 2)):
+            copy[dice.randrange(len(copy))] = f"new{dice.randrange(99)}"
+        docs[doc_id] = [f"w{dice.randrange(500)}" for _ in range(dice.randrange(20))] + copy + ["end"] * dice.randrange(9)
+    want = set()
+    for doc_id, words in docs.items():
+        for item_id, item in items.items():
+            weights = _shingles(item)
+            for at in range(max(len(words) - len(item), 0) + 1):
+                window = _shingles(words[at : at + len(item)])
+                common = sum(weights[one] for one in window.keys() & weights.keys())
+                if common and common >= 0.8 * (sum(window.values()) + sum(weights.values()) - common):
+                    want.add((doc_id, item_id))
+    found = find_contamination(
+        spark.createDataFrame([(n, " ".join(words)) for n, words in docs.items()], "doc_id long, text string"),
+        spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string"),
+    )
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got <= want and len(want) > 200
+    assert len(got) >= 0.95 * len(want)
