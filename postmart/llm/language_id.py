@@ -16,16 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.llm.tables import id_remainder, read_documents, with_python
 from postmart.llm.word_hashes import slices
 
-#: The model is fitted on at most this many labelled texts per language, and keeps at most
-#: this many words of each.
+#: The model is fitted on at most this many labelled texts per language.
 TEXTS_PER_LANGUAGE = 2000
-WORDS_PER_LANGUAGE = 50_000
 LONGEST_GRAM = 5
 UNDETERMINED = "und"
 CACHED_WORDS = 400_000
@@ -79,11 +77,9 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> La
         .groupBy("lang", "word").agg(F.sum("n").alias("n"))
     )
     languages = sorted(row["lang"] for row in sizes)
-    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    frequent = counts.withColumn("rank", F.row_number().over(by_count)).filter(F.col("rank") <= WORDS_PER_LANGUAGE)
     words: dict[str, np.ndarray] = {}
     grams: dict[str, np.ndarray] = {}
-    for lang, word, n in frequent.select("lang", "word", "n").toPandas().itertuples(index=False):
+    for lang, word, n in counts.select("lang", "word", "n").toPandas().itertuples(index=False):
         place = languages.index(lang)
         words.setdefault(word, np.zeros(len(languages)))[place] = n
         for gram in _grams(word, range(1, LONGEST_GRAM + 1)):
