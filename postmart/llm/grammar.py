@@ -17,6 +17,8 @@ import numpy as np
 #: How often a pair must occur to become a rule.
 LEAST_USES = 16
 _TABLE_BITS = 18
+#: Expansions of up to so many ids are copied as a whole.
+_COPIED_IDS = 64
 
 
 @dataclass
@@ -31,57 +33,71 @@ class Grammar:
 
 
 def compress(ids: np.ndarray, barrier: int, least_uses: int = LEAST_USES) -> Grammar:
-    """Compress ids (all at most ``barrier``).  The id ``barrier`` never enters a rule."""
+    """Compress ids (all at most ``barrier``).  The id ``barrier`` never enters a rule.
+
+    A pair only becomes frequent next to a new symbol.  So after the first pass only pairs that were
+    frequent before, or touch a new symbol, are looked at.
+    """
     first_rule = barrier + 1
     symbols = ids.astype(np.uint32)
     left, right = [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
     total = first_rule
     salt, idle = 0, 0
+    live = np.ones(len(symbols), bool)
     # Pairs that share a table slot can hide one another, so a pass without rules is tried again
     # with another hash.
-    while idle < 2 and len(symbols) >= 2 * least_uses:
+    while idle < 2:
         salt += 1
         idle += 1
-        a, b = symbols[:-1], symbols[1:]
+        live[-1:] = False
+        at = np.flatnonzero(live)
+        if not len(at):
+            break
+        a, b = symbols[at], symbols[at + 1]
         slot = a * np.uint32(0x9E3779B1)
         slot ^= (b + np.uint32(salt)) * np.uint32(0x85EBCA77)
         slot ^= slot >> np.uint32(15)
         slot *= np.uint32(0xC2B2AE35)
-        slot >>= np.uint32(32 - _TABLE_BITS)
+        slot = (slot >> np.uint32(32 - _TABLE_BITS)).astype(np.intp)
         uses = np.bincount(slot, minlength=1 << _TABLE_BITS)
-        at = np.flatnonzero((uses >= least_uses)[slot] & (a != barrier) & (b != barrier))
+        often = (uses >= least_uses)[slot] & (a != barrier) & (b != barrier)
+        live[at[~often]] = False
+        at, a, b, slot = at[often], a[often], b[often], slot[often]
         # Each table slot stands for one pair: the last one seen there.
         owner = np.zeros(1 << _TABLE_BITS, np.int64)
-        owner[slot[at]] = at
-        own = owner[slot[at]]
-        at = at[(a[at] == a[own]) & (b[at] == b[own])]
+        owner[slot] = np.arange(len(at))
+        own = owner[slot]
+        same = np.flatnonzero((a == a[own]) & (b == b[own]))
         # In a run of one symbol every other pair counts, as the pairs overlap.
-        first = np.ones(len(at), bool)
-        first[1:] = (at[1:] != at[:-1] + 1) | (slot[at[1:]] != slot[at[:-1]])
-        place = np.arange(len(at))
-        at = at[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
-        uses = np.bincount(slot[at], minlength=1 << _TABLE_BITS)
-        at = at[uses[slot[at]] >= least_uses]
-        weight = np.zeros(len(symbols) + 1, np.int64)
-        weight[at + 1] = (uses[slot[at]] << _TABLE_BITS) + slot[at]
-        here = weight[at + 1]
-        after = np.where(at + 2 < len(weight), weight[np.minimum(at + 2, len(weight) - 1)], 0)
-        at = at[(here > weight[at]) & (here >= after)]
-        kept = np.bincount(slot[at], minlength=1 << _TABLE_BITS) >= least_uses
-        at = at[kept[slot[at]]]
-        if not len(at):
+        first = np.ones(len(same), bool)
+        first[1:] = (at[same[1:]] != at[same[:-1]] + 1) | (slot[same[1:]] != slot[same[:-1]])
+        place = np.arange(len(same))
+        same = same[(place - np.maximum.accumulate(np.where(first, place, 0))) % 2 == 0]
+        uses = np.bincount(slot[same], minlength=1 << _TABLE_BITS)
+        same = same[uses[slot[same]] >= least_uses]
+        weight = (uses[slot[same]] << _TABLE_BITS) + slot[same]
+        touching = at[same[1:]] == at[same[:-1]] + 1
+        wins = np.ones(len(same), bool)
+        wins[1:] &= ~touching | (weight[1:] > weight[:-1])
+        wins[:-1] &= ~touching | (weight[:-1] >= weight[1:])
+        same = same[wins]
+        kept = np.bincount(slot[same], minlength=1 << _TABLE_BITS) >= least_uses
+        same = same[kept[slot[same]]]
+        if not len(same):
             continue
         idle = 0
         number = np.cumsum(kept) - 1
         rules = owner[kept]
         left.append(a[rules])
         right.append(b[rules])
-        new = (number[slot[at]] + total).astype(np.uint32)
         stays = np.ones(len(symbols), bool)
-        stays[at + 1] = False
-        symbols = symbols.copy()
-        symbols[at] = new
-        symbols = symbols[stays]
+        stays[at[same] + 1] = False
+        symbols[at[same]] = (number[slot[same]] + total).astype(np.uint32)
+        live[at[same]] = True
+        live[np.maximum(at[same] - 1, 0)] = True
+        before = at[same[at[same] > 1]] - 2  # where a merged pair came just before
+        live[before[~stays[before + 1]]] = True
+        symbols, live = symbols[stays], live[stays]
         total += len(rules)
     lefts, rights = np.concatenate(left), np.concatenate(right)
     return Grammar(symbols, lefts, rights, _expansion_lengths(lefts, rights, first_rule), first_rule)
@@ -99,18 +115,47 @@ def _expansion_lengths(left: np.ndarray, right: np.ndarray, first_rule: int) ->
     return lengths.astype(np.uint32)
 
 
+def _one_level(symbols: np.ndarray, grammar: Grammar, longer_than: int = 1) -> np.ndarray | None:
+    """Replace every rule of more than so many ids by its pair; None if there is no such rule."""
+    nested = symbols >= grammar.first_rule
+    rule = np.where(nested, symbols, grammar.first_rule).astype(np.intp) - grammar.first_rule
+    if longer_than > 1 and len(grammar.lengths):
+        nested &= grammar.lengths[rule] > longer_than
+    if not nested.any():
+        return None
+    at = np.cumsum(nested) - nested + np.arange(len(symbols))
+    out = np.empty(len(symbols) + int(nested.sum()), np.uint32)
+    out[at] = symbols
+    out[at[nested]] = grammar.left[rule[nested]]
+    out[at[nested] + 1] = grammar.right[rule[nested]]
+    return out
+
+
 def expand(symbols: np.ndarray, grammar: Grammar) -> np.ndarray:
-    """The ids that a run of symbols stands for."""
-    while len(symbols) and int(symbols.max()) >= grammar.first_rule:
-        nested = symbols >= grammar.first_rule
-        at = np.cumsum(nested) - nested + np.arange(len(symbols))
-        out = np.empty(len(symbols) + int(nested.sum()), np.uint32)
-        rule = symbols[nested] - np.uint32(grammar.first_rule)
-        out[at] = symbols
-        out[at[nested]] = grammar.left[rule]
-        out[at[nested] + 1] = grammar.right[rule]
-        symbols = out
-    return symbols
+    """The ids that a run of symbols stands for.
+
+    Long rules are taken apart first.  The expansions of the short ones are worked out once and then copied
+    to wherever they occur.
+    """
+    while (longer := _one_level(symbols, grammar, _COPIED_IDS)) is not None:
+        symbols = longer
+    short = np.flatnonzero(grammar.lengths <= _COPIED_IDS)
+    table = (short + grammar.first_rule).astype(np.uint32)
+    while (longer := _one_level(table, grammar)) is not None:
+        table = longer
+    lengths = np.zeros(len(grammar.lengths), np.int64)
+    lengths[short] = grammar.lengths[short]
+    begins = np.cumsum(lengths) - lengths
+    nested = np.flatnonzero(symbols >= grammar.first_rule)
+    rule = symbols[nested].astype(np.intp) - grammar.first_rule
+    # Single ids are copied from the symbols, which follow the expansions in one table.
+    counts = np.ones(len(symbols), np.int64)
+    source = len(table) + np.arange(len(symbols))
+    counts[nested], source[nested] = lengths[rule], begins[rule]
+    ends = np.cumsum(counts)
+    places = np.repeat(source - ends + counts, counts)
+    places += np.arange(len(places))
+    return np.concatenate([table, symbols])[places]
 
 
 def expand_range(grammar: Grammar, start: int, stop: int) -> np.ndarray:
