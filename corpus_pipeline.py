@@ -16,32 +16,45 @@ from postmart.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model rejects."""
+    """Drop documents that the quality model rejects.  Null texts are scored like empty ones."""
     model = quality_model.fit_from_tables(spark, sf_dir)
     score = quality_model.quality_score(F.col("text"), model)
     return with_python(docs).filter(score >= quality_model.THRESHOLD)
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and the name of that new column.
+
+    Rows are told apart by it, since ids may be missing or repeated.  It is written with them, so that it
+    stays the same however often they are read.
+    """
+    name = "own_row"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "corpus-numbered"), name
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates.
 
-    Rows are told apart by a number of their own, since ids may be missing or repeated.  It is
-    written with them, so that it stays the same however often they are read.
+    Of repeated rows one stays.  Null and empty texts are like no other, so all of them stay.
     """
-    numbered = stored(docs.withColumn("own_row", F.monotonically_increasing_id()), "corpus-numbered")
-    found = near_duplicates.classes(numbered.select(F.col("own_row").alias("doc_id"), "text"))
-    dropped = found.filter("NOT kept").select(F.col("doc_id").alias("own_row"))
-    return numbered.join(dropped, "own_row", "left_anti").select(docs.columns)
+    numbered, row = _numbered(docs)
+    found = near_duplicates.classes(numbered.select(F.col(row).alias("doc_id"), "text"))
+    dropped = found.filter("NOT kept").select(F.col("doc_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_contamination(docs, read_table(spark, sf_dir, BENCHMARK)).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item, whatever their ids.  Null texts contain none."""
+    numbered, row = _numbered(docs)
+    items = read_table(spark, sf_dir, BENCHMARK)
+    leaks = decontamination.find_contamination(numbered.select(F.col(row).alias("doc_id"), "text"), items)
+    return numbered.join(leaks.select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask.  All documents stay."""
+    """Replace secrets in the texts by a mask.  All documents stay, and null texts stay null."""
     redacted = docs.withColumn("text", secrets.redact(F.col("text")))
     if "n_chars" in docs.columns:
         redacted = redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -49,7 +62,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into training sequences."""
+    """Pack the remaining documents into training sequences.  A null text is an empty document."""
     return packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
