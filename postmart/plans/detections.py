@@ -336,7 +336,10 @@ def orphan_images(images: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def unmatched_detections(detections: DataFrame, raw: DataFrame) -> DataFrame:
-    """Detections that name no landed post, with the first reason that applies."""
+    """Detections that name no landed post, with the first reason that applies.
+
+    A detection without a path counts as one without a channel folder.
+    """
     refs = _refs(detections).select("detection_id", "image_path", "folder", "stem", "ref_id")
     keys = post_keys(raw).withColumn("post_found", F.lit(True))
     names = channel_names(raw).withColumn("channel_found", F.lit(True))
