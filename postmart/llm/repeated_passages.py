@@ -14,6 +14,8 @@ Documents are dealt out into buckets, and every step works on whole buckets:
    document id per window, and learns for which windows another bucket has a smaller one.
 3. With that, each bucket marks the words to remove.
 
+Windows count as equal if two 64-bit hashes of them agree, so chance matches don't matter in a corpus of any size.
+
 A bucket sends a window or anchor once, however many of its documents share it, so a passage in
 a large part of all documents doesn't load one task with all of them.
 """
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.llm.tables import read_documents, with_python
-from postmart.llm.word_hashes import SEGMENT_BYTES, hash_windows, hash_words, slices, text_bytes
+from postmart.llm.word_hashes import SEGMENT_BYTES, hash_windows, hash_words, mix, slices, text_bytes
 
 WINDOW = 13
 PERIOD = 7
@@ -38,8 +40,8 @@ COVER = (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
 #: Stands for a missing id: after all others.
 NO_ID = (1 << 63) - 1
-
-_LOW = np.uint64(0xFFFFFFFF)
+#: Text in a bucket.  With its hashes it must fit into a Python worker.
+BUCKET_BYTES = 16 << 20
 
 
 def anchor_positions(bounds: np.ndarray) -> np.ndarray:
@@ -63,15 +65,23 @@ def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def _parts_of(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """The partition that compares each anchor or window."""
+    return ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     columns = zip(*rows, strict=True) if rows else [[]] * len(schema)
     return pa.table([pa.array(column, field.type) for column, field in zip(columns, schema, strict=True)], schema=schema)
 
 
 ANCHORS = pa.schema([("part", pa.int32()), ("buckets", pa.binary()), ("anchors", pa.binary())])
-SHARED_ANCHORS = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("anchors", pa.binary())])
-WINDOWS = pa.schema([("part", pa.int32()), ("bucket", pa.int32()), ("windows", pa.binary()), ("docs", pa.binary())])
-EARLIER_WINDOWS = pa.schema([("bucket", pa.int32()), ("windows", pa.binary())])
+SHARED_ANCHORS = pa.schema([("bucket", pa.int32()), ("anchors", pa.binary())])
+#: ``windows`` and ``checks`` hold the two hashes of each window.
+WINDOWS = pa.schema([
+    ("part", pa.int32()), ("bucket", pa.int32()), ("windows", pa.binary()), ("checks", pa.binary()), ("docs", pa.binary()),
+])
+EARLIER_WINDOWS = pa.schema([("bucket", pa.int32()), ("windows", pa.binary()), ("checks", pa.binary())])
 CLEANED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())])
 
 
@@ -85,15 +95,13 @@ def _bucket_anchors(parts: int):
                 at = anchor_positions(bounds)
                 anchors = hash_windows(words, ANCHOR)[at]
                 bucket = np.repeat(piece.column("bucket").to_numpy(), np.diff(bounds))[at].astype(np.int64)
-                part = ((anchors >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-                low = (anchors & _LOW).astype("<u4")
-                order = np.lexsort((low, bucket * parts + part))
-                order = order[np.argsort(part[order], kind="stable")]
-                part, bucket, low = part[order], bucket[order], low[order]
-                new = np.ones(len(low), bool)
-                new[1:] = (low[1:] != low[:-1]) | (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])
-                part, bucket, low = part[new], bucket[new].astype("<u4"), low[new]
-                rows = [(key, bucket[run].tobytes(), low[run].tobytes()) for key, run in _groups(part)]
+                part = _parts_of(anchors, parts)
+                order = np.lexsort((anchors, bucket, part))
+                part, bucket, anchors = part[order], bucket[order], anchors[order]
+                new = np.ones(len(anchors), bool)
+                new[1:] = (anchors[1:] != anchors[:-1]) | (bucket[1:] != bucket[:-1])
+                part, bucket, anchors = part[new], bucket[new].astype("<u4"), anchors[new].astype("<u8")
+                rows = [(key, bucket[run].tobytes(), anchors[run].tobytes()) for key, run in _groups(part)]
                 yield from _rows(rows, ANCHORS).to_batches()
 
     return send
@@ -101,17 +109,18 @@ def _bucket_anchors(parts: int):
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Step 1, second half: report to each bucket its anchors that another bucket has."""
-    anchors = _joined(table["anchors"], "<u4").astype(np.uint64)
-    buckets = _joined(table["buckets"], "<u4").astype(np.uint64)
-    pairs = np.unique((anchors << np.uint64(32)) | buckets)
-    anchors = pairs >> np.uint64(32)
-    again = np.zeros(len(pairs), bool)
+    anchors, buckets = _joined(table["anchors"], "<u8"), _joined(table["buckets"], "<u4")
+    order = np.lexsort((buckets, anchors))
+    anchors, buckets = anchors[order], buckets[order]
+    new = np.ones(len(anchors), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (buckets[1:] != buckets[:-1])
+    anchors, buckets = anchors[new], buckets[new]
+    again = np.zeros(len(anchors), bool)
     again[1:] = anchors[1:] == anchors[:-1]
     again[:-1] |= again[1:]
-    anchors, buckets = anchors[again].astype("<u4"), (pairs[again] & _LOW).astype(np.int64)
+    anchors, buckets = anchors[again], buckets[again]
     order = np.argsort(buckets, kind="stable")
-    part = table["part"][0].as_py()
-    return _rows([(key, part, anchors[order][run].tobytes()) for key, run in _groups(buckets[order])], SHARED_ANCHORS)
+    return _rows([(key, anchors[order][run].tobytes()) for key, run in _groups(buckets[order])], SHARED_ANCHORS)
 
 
 def _hashed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -128,13 +137,26 @@ def _window_starts(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[1:], counts) - np.arange(bounds[-1]) >= WINDOW
 
 
-def _smallest(windows: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct windows and the smallest document of each."""
-    order = np.lexsort((docs, windows))
-    windows, docs = windows[order], docs[order]
+def _window_hashes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the windows at ``starts``."""
+    if not len(starts):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    return hash_windows(words, WINDOW)[starts], hash_windows(mix(words), WINDOW)[starts]
+
+
+def _smallest(windows: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One place of each distinct window, its smallest document, and which distinct window each one is."""
+    order = np.argsort(windows)
+    same = windows[order[1:]] == windows[order[:-1]]
+    if np.any(same & (checks[order[1:]] != checks[order[:-1]])):
+        order = np.lexsort((checks, windows))
+        same = (windows[order[1:]] == windows[order[:-1]]) & (checks[order[1:]] == checks[order[:-1]])
     first = np.ones(len(windows), bool)
-    first[1:] = windows[1:] != windows[:-1]
-    return windows[first], docs[first]
+    first[1:] = ~same
+    which = np.empty(len(windows), np.int64)
+    which[order] = np.cumsum(first) - 1
+    starts = np.flatnonzero(first)
+    return order[starts], np.minimum.reduceat(docs[order], starts) if len(starts) else docs, which
 
 
 def _candidate_windows(parts: int):
@@ -146,24 +168,22 @@ def _candidate_windows(parts: int):
         words, bounds, ids, _ = _hashed(docs)
         at = anchor_positions(bounds)
         anchors = hash_windows(words, ANCHOR)[at]
-        known = np.sort(np.concatenate([
-            np.frombuffer(found, "<u4").astype(np.uint64) | np.uint64(part << 32)
-            for part, found in zip(shared["part"].to_pylist(), shared["anchors"].to_pylist(), strict=True)
-        ]))
-        own = (((anchors >> np.uint64(32)) % np.uint64(parts)) << np.uint64(32)) | (anchors & _LOW)
-        place = np.minimum(np.searchsorted(known, own), len(known) - 1)
-        at = at[known[place] == own]
+        known = np.sort(_joined(shared["anchors"], "<u8"))
+        place = np.minimum(np.searchsorted(known, anchors), len(known) - 1)
+        at = at[known[place] == anchors]
         change = np.zeros(len(words) + 1, np.int32)
         np.add.at(change, np.maximum(at - PERIOD + 1, 0), 1)
         np.add.at(change, at + 1, -1)
         starts = np.flatnonzero((np.cumsum(change[:-1]) > 0) & _window_starts(bounds))
-        windows, smallest = _smallest(hash_windows(words, WINDOW)[starts], np.repeat(ids, np.diff(bounds))[starts])
-        part = ((windows >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+        windows, checks = _window_hashes(words, starts)
+        places, smallest, _ = _smallest(windows, checks, np.repeat(ids, np.diff(bounds))[starts])
+        windows, checks = windows[places], checks[places]
+        part = _parts_of(windows, parts)
         order = np.argsort(part, kind="stable")
+        windows, checks, smallest = windows[order].astype("<u8"), checks[order].astype("<u8"), smallest[order].astype("<i8")
         bucket = docs["bucket"][0].as_py()
         return _rows([
-            (key, bucket, windows[order][run].astype("<u8").tobytes(), smallest[order][run].astype("<i8").tobytes())
-            for key, run in _groups(part[order])
+            (key, bucket, windows[run].tobytes(), checks[run].tobytes(), smallest[run].tobytes()) for key, run in _groups(part[order])
         ], WINDOWS)
 
     return send
@@ -171,14 +191,13 @@ def _candidate_windows(parts: int):
 
 def _earlier_windows(table: pa.Table) -> pa.Table:
     """Step 2, second half: tell each bucket which of its windows a smaller document elsewhere has."""
-    windows, docs = _joined(table["windows"], "<u8"), _joined(table["docs"], "<i8")
-    sizes = [len(found) // 8 for found in table["windows"].to_pylist()]
-    bucket = np.repeat(table["bucket"].to_numpy(), sizes)
-    distinct, smallest = _smallest(windows, docs)
-    late = smallest[np.searchsorted(distinct, windows)] < docs
-    windows, bucket = windows[late], bucket[late]
-    order = np.argsort(bucket, kind="stable")
-    return _rows([(key, windows[order][run].tobytes()) for key, run in _groups(bucket[order])], EARLIER_WINDOWS)
+    windows, checks, docs = (_joined(table[name], kind) for name, kind in [("windows", "<u8"), ("checks", "<u8"), ("docs", "<i8")])
+    bucket = np.repeat(table["bucket"].to_numpy(), [len(found) // 8 for found in table["windows"].to_pylist()])
+    _, smallest, which = _smallest(windows, checks, docs)
+    late = np.flatnonzero(smallest[which] < docs)
+    late = late[np.argsort(bucket[late], kind="stable")]
+    windows, checks = windows[late], checks[late]
+    return _rows([(key, windows[run].tobytes(), checks[run].tobytes()) for key, run in _groups(bucket[late])], EARLIER_WINDOWS)
 
 
 def _cleaned(docs: pa.Table, earlier: pa.Table) -> pa.Table:
@@ -187,12 +206,14 @@ def _cleaned(docs: pa.Table, earlier: pa.Table) -> pa.Table:
         return _rows([], CLEANED)
     words, bounds, ids, column = _hashed(docs)
     starts = np.flatnonzero(_window_starts(bounds))
-    windows = hash_windows(words, WINDOW)[starts] if len(starts) else np.empty(0, np.uint64)
+    windows, checks = _window_hashes(words, starts)
     owner = np.repeat(ids, np.diff(bounds))[starts]
-    distinct, smallest = _smallest(windows, owner)
-    if earlier.num_rows:
-        smallest[np.isin(distinct, _joined(earlier["windows"], "<u8"))] = np.iinfo(np.int64).min
-    repeated = starts[smallest[np.searchsorted(distinct, windows)] < owner]
+    elsewhere = _joined(earlier["windows"], "<u8")
+    _, smallest, which = _smallest(
+        np.concatenate([windows, elsewhere]), np.concatenate([checks, _joined(earlier["checks"], "<u8")]),
+        np.concatenate([owner, np.full(len(elsewhere), np.iinfo(np.int64).min)]),
+    )
+    repeated = starts[smallest[which[: len(starts)]] < owner]
     change = np.zeros(len(words) + 1, np.int32)
     change[repeated] += 1
     change[repeated + WINDOW] -= 1
@@ -224,10 +245,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     no words.  Rows that share a ``doc_id`` don't affect one another.  Rows without ``doc_id`` come after
     all others: they lose what others have, and nobody loses words to them.
 
-    The session's ``spark.sql.shuffle.partitions`` sets the number of buckets; one bucket's texts and
-    hashes must fit into a Python worker.
+    The number of buckets follows from the size of all texts, so that one bucket has about ``BUCKET_BYTES``.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // (2 * BUCKET_BYTES))
     dealt = with_python(docs).select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * parts)).cast("int").alias("bucket"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),

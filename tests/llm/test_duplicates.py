@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import drop_near_duplicates
 from postmart.llm.components import connected_components
 from postmart.llm.decontamination import find_contamination
 from postmart.llm.near_duplicates import classes, possible_matches
-from postmart.llm.repeated_passages import remove_repeated_passages
+from postmart.llm.repeated_passages import _smallest, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -98,6 +99,13 @@ def test_repeated_passages_equal_brute_force(docs):
     assert Counter(tuple(r) for r in remove_repeated_passages(docs).collect()) == want
 
 
+def test_windows_that_share_one_of_two_hashes_stay_apart():
+    windows, checks = np.array([5, 5, 3, 5, 5], np.uint64), np.array([1, 2, 1, 1, 2], np.uint64)
+    places, smallest, which = _smallest(windows, checks, np.array([9, 4, 7, 8, 6]))
+    assert sorted(zip(windows[places].tolist(), checks[places].tolist(), smallest.tolist(), strict=True)) == [(3, 1, 7), (5, 1, 8), (5, 2, 4)]
+    assert smallest[which].tolist() == [8, 4, 7, 8, 4]
+
+
 def test_benchmark_items_are_found_even_if_edited(spark, odd, empty):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly mix potions under a pale winter moon near town"
     edited = item.replace("quietly", "loudly").replace("town", "Towns")
