@@ -14,7 +14,8 @@ Documents are dealt out into buckets, and every step works on whole buckets:
    document id per window, and learns for which windows another bucket has a smaller one.
 3. With that, each bucket marks the words to remove.
 
-Windows count as equal if two 64-bit hashes of them agree, so chance matches don't matter in a corpus of any size.
+Windows count as equal if two hashes of them agree, of 64 and 32 bits.  Among 10 trillion windows, not one
+chance match is to be expected.
 
 A bucket sends a window or anchor once, however many of its documents share it, so a passage in
 a large part of all documents doesn't load one task with all of them.
@@ -140,8 +141,8 @@ def _window_starts(bounds: np.ndarray) -> np.ndarray:
 def _window_hashes(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two independent hashes of the windows at ``starts``."""
     if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    return hash_windows(words, WINDOW)[starts], hash_windows(mix(words), WINDOW)[starts]
+        return np.empty(0, np.uint64), np.empty(0, np.uint32)
+    return hash_windows(words, WINDOW)[starts], hash_windows(mix(words), WINDOW)[starts].astype(np.uint32)
 
 
 def _smallest(windows: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,7 +181,7 @@ def _candidate_windows(parts: int):
         windows, checks = windows[places], checks[places]
         part = _parts_of(windows, parts)
         order = np.argsort(part, kind="stable")
-        windows, checks, smallest = windows[order].astype("<u8"), checks[order].astype("<u8"), smallest[order].astype("<i8")
+        windows, checks, smallest = windows[order].astype("<u8"), checks[order].astype("<u4"), smallest[order].astype("<i8")
         bucket = docs["bucket"][0].as_py()
         return _rows([
             (key, bucket, windows[run].tobytes(), checks[run].tobytes(), smallest[run].tobytes()) for key, run in _groups(part[order])
@@ -191,7 +192,7 @@ def _candidate_windows(parts: int):
 
 def _earlier_windows(table: pa.Table) -> pa.Table:
     """Step 2, second half: tell each bucket which of its windows a smaller document elsewhere has."""
-    windows, checks, docs = (_joined(table[name], kind) for name, kind in [("windows", "<u8"), ("checks", "<u8"), ("docs", "<i8")])
+    windows, checks, docs = (_joined(table[name], kind) for name, kind in [("windows", "<u8"), ("checks", "<u4"), ("docs", "<i8")])
     bucket = np.repeat(table["bucket"].to_numpy(), [len(found) // 8 for found in table["windows"].to_pylist()])
     _, smallest, which = _smallest(windows, checks, docs)
     late = np.flatnonzero(smallest[which] < docs)
@@ -210,7 +211,7 @@ def _cleaned(docs: pa.Table, earlier: pa.Table) -> pa.Table:
     owner = np.repeat(ids, np.diff(bounds))[starts]
     elsewhere = _joined(earlier["windows"], "<u8")
     _, smallest, which = _smallest(
-        np.concatenate([windows, elsewhere]), np.concatenate([checks, _joined(earlier["checks"], "<u8")]),
+        np.concatenate([windows, elsewhere]), np.concatenate([checks, _joined(earlier["checks"], "<u4")]),
         np.concatenate([owner, np.full(len(elsewhere), np.iinfo(np.int64).min)]),
     )
     repeated = starts[smallest[which[: len(starts)]] < owner]
