@@ -15,8 +15,19 @@ from pyspark.sql import functions as F
 
 from postmart.session import new_work_dir
 
-_PID = "__seq_pid"
-_POS = "__seq_pos"
+PARTITION = "__seq_pid"
+POSITION = "__seq_pos"
+
+
+def write_in_order(df: DataFrame, order: list[Column], num_partitions: int | None = None) -> DataFrame:
+    """Write the rows sorted across partitions, and read them with their ``PARTITION`` and ``POSITION`` in it."""
+    ordered = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    placed = ordered.sortWithinPartitions(*order).withColumn(PARTITION, F.spark_partition_id()).withColumn(
+        POSITION, F.monotonically_increasing_id() - F.col(PARTITION).cast("long") * F.lit(1 << 33)
+    )
+    path = new_work_dir(df.sparkSession, "numbered-rows")
+    placed.write.parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def with_sequence_id(
@@ -32,21 +43,13 @@ def with_sequence_id(
     every rerun.  ``start`` may be a literal or a scalar subquery column such as
     ``df.select(max(x) + 1).scalar()``.
     """
-    spark = df.sparkSession
-    order = [F.col(k).asc_nulls_last() for k in keys]
-    ordered = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
-    placed = ordered.sortWithinPartitions(*order).withColumn(_PID, F.spark_partition_id()).withColumn(
-        _POS, F.monotonically_increasing_id() - F.col(_PID).cast("long") * F.lit(1 << 33)
-    )
-    path = new_work_dir(spark, "numbered-rows")
-    placed.write.parquet(path)
-    written = spark.read.schema(placed.schema).parquet(path)
-    offsets = written.groupBy(_PID).agg(F.count(F.lit(1)).alias("__seq_n")).select(
-        _PID, (F.sum("__seq_n").over(Window.orderBy(_PID)) - F.col("__seq_n")).alias("__seq_offset")
+    written = write_in_order(df, [F.col(k).asc_nulls_last() for k in keys], num_partitions)
+    offsets = written.groupBy(PARTITION).agg(F.count(F.lit(1)).alias("__seq_n")).select(
+        PARTITION, (F.sum("__seq_n").over(Window.orderBy(PARTITION)) - F.col("__seq_n")).alias("__seq_offset")
     )
     first = start if isinstance(start, Column) else F.lit(start)
     return (
-        written.join(F.broadcast(offsets), _PID)
-        .withColumn(name, (first + F.col("__seq_offset") + F.col(_POS)).cast("long"))
+        written.join(F.broadcast(offsets), PARTITION)
+        .withColumn(name, (first + F.col("__seq_offset") + F.col(POSITION)).cast("long"))
         .select(*df.columns, name)
     )

@@ -11,10 +11,11 @@ shuffle.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from postmart.operators.order_statistics import exact_medians
 from postmart.plans.loads import _LAKE_RECORDS_CTE
@@ -32,6 +33,9 @@ POSTS_SCHEMA = StructType([
     StructField("scrape_day", DateType()),
 ])
 
+#: The same of the history table.
+HISTORY_SCHEMA = StructType([*POSTS_SCHEMA.fields, StructField("starts", BooleanType()), StructField("valid_to", DateType())])
+
 _LAKE_ACCEPTED_CTE = "WITH" + _LAKE_RECORDS_CTE + r""",
 accepted AS (
     SELECT TRY_CAST(regexp_extract(file_path, '(^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 2) AS DATE) AS scrape_day,
@@ -58,6 +62,23 @@ SELECT channel_name, message_id, message_date, message_text, views, forwards, ha
 FROM ordered WHERE last_pos = 1
 """
 
+POST_HISTORY_SQL = _LAKE_ACCEPTED_CTE + """,
+captures AS (
+    SELECT *, {'d': message_date, 't': message_text, 'v': views, 'f': forwards, 'm': has_media} AS state,
+           row_number() OVER (PARTITION BY channel_name, message_id, scrape_day
+                              ORDER BY modified_at DESC NULLS LAST, file_path DESC, idx DESC) AS place
+    FROM ordered
+),
+compared AS (
+    SELECT *, lag(state) OVER (PARTITION BY channel_name, message_id ORDER BY scrape_day NULLS FIRST) AS before
+    FROM captures WHERE place = 1
+)
+SELECT channel_name, message_id, scrape_day AS valid_from,
+       lead(scrape_day) OVER (PARTITION BY channel_name, message_id ORDER BY scrape_day NULLS FIRST) AS valid_to,
+       message_date, message_text, views, forwards, has_media
+FROM compared WHERE before IS DISTINCT FROM state
+"""
+
 VIEW_GROWTH_ACROSS_SNAPSHOTS_SQL = _LAKE_ACCEPTED_CTE + """
 SELECT f.channel_name, f.message_id, f.n AS snapshots, f.scrape_day AS first_seen, l.scrape_day AS last_seen,
        f.views AS first_views, l.views AS last_views, l.views - f.views AS growth
@@ -220,38 +241,88 @@ def _read_parts(spark: SparkSession, table_root: str, folders: dict[str, str], s
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def merge_into_posts_table(files: DataFrame, table_root: str, anew: bool = False) -> int:
-    """Merge a batch of lake files into the current-state posts table; return its new version number.
+def _merge_into_parts(
+    batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], table_root: str, anew: bool = False
+) -> int:
+    """Merge snapshot records into a table of parts; return its new version number.
 
     Only the parts that the batch touches are read and written again; the new version names the folder of
     every part.  A version is one small file, so readers never see a half-merged table, and if another
-    merge commits first, this one starts over from its result.  Applying a batch twice leaves the rows
-    unchanged, and a batch that arrives late still ends in scrape-day order.  With ``anew`` the table
-    is built from these files alone.
+    merge commits first, this one starts over from its result.
     """
-    spark = files.sparkSession
-    batch = materialize(snapshot_records(files), "merge-batch")
-    state = merge_batch(None, batch)
+    spark, schema = batch.sparkSession, merge(None, batch).schema
     while True:
         number, text = last_claim(spark, f"{table_root}/versions")
         table = json.loads(text) if text and not anew else {"parts": PARTS, "folders": {}}
         folders, part = table["folders"], _part(table["parts"])
         touched = [str(row[0]) for row in batch.select(part).distinct().collect()]
-        current = _read_parts(spark, table_root, {one: folders[one] for one in touched if one in folders}, state.schema)
+        current = _read_parts(spark, table_root, {one: folders[one] for one in touched if one in folders}, schema)
         data = sink.new_version_id()
-        merged = merge_batch(current, batch).withColumn("part", part)
+        merged = merge(current, batch).withColumn("part", part)
         merged.repartition("part").write.partitionBy("part").parquet(f"{table_root}/data/{data}")
         table["folders"] = folders | dict.fromkeys(touched, data)
         if claim(spark, f"{table_root}/versions", number + 1, json.dumps(table)):
             return number + 1
 
 
+def merge_into_posts_table(files: DataFrame, table_root: str, anew: bool = False) -> int:
+    """Merge a batch of lake files into the current-state posts table; return its new version number.
+
+    Applying a batch twice leaves the rows unchanged, and a batch that arrives late still ends in
+    scrape-day order.  With ``anew`` the table is built from these files alone.
+    """
+    return _merge_into_parts(materialize(snapshot_records(files), "merge-batch"), merge_batch, table_root, anew)
+
+
+def _read_table(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
+    text = last_claim(spark, f"{table_root}/versions")[1]
+    return _read_parts(spark, table_root, json.loads(text)["folders"] if text else {}, schema)
+
+
 def read_posts_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-state posts table in its published columns."""
-    text = last_claim(spark, f"{table_root}/versions")[1]
-    merged = _read_parts(spark, table_root, json.loads(text)["folders"] if text else {}, POSTS_SCHEMA)
-    return merged.select(*KEY, "message_date", "message_text", "views", "forwards", "has_media",
-                         F.col("scrape_day").alias("last_seen"))
+    return _read_table(spark, table_root, POSTS_SCHEMA).select(
+        *KEY, "message_date", "message_text", "views", "forwards", "has_media", F.col("scrape_day").alias("last_seen")
+    )
+
+
+def merge_history(captures: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Add snapshot records to posts' captures, one for each scrape day, and mark where a new version starts.
+
+    A version starts with the first capture and with each one that differs from the capture before it.
+    All captures are kept, since one that arrives late may split a version.
+    """
+    rows = batch if captures is None else captures.select(batch.columns).unionByName(batch)
+    daily = rows.groupBy(*KEY, "scrape_day").agg(F.max(_post_state()).alias("s"))
+    values = F.struct("s.message_date", "s.message_text", "s.views", "s.forwards", "s.has_media")
+    newest_first = Window.partitionBy(*KEY).orderBy(F.desc("scrape_day"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily.withColumn("starts", ~F.lead(values).over(newest_first).eqNullSafe(values))
+        .withColumn("valid_to", F.min(F.when(F.col("starts"), F.col("scrape_day"))).over(later))
+        .select(*KEY, "s.message_date", "s.message_text", "s.views", "s.forwards", "s.has_media",
+                "scrape_day", "s.applied", "starts", "valid_to")
+    )
+
+
+def merge_into_history(files: DataFrame, table_root: str) -> int:
+    """Add a batch of lake files to the history table; return its new version number.
+
+    The same files give the same history in any order and number of batches, also if some come twice.
+    """
+    return _merge_into_parts(materialize(snapshot_records(files), "history-batch"), merge_history, table_root)
+
+
+def read_history(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every version of each post with the scrape days it held: from ``valid_from`` until before ``valid_to``.
+
+    ``valid_to`` is NULL for a post's newest version.  The state of a past day are the rows with
+    ``valid_from <= day AND (valid_to IS NULL OR valid_to > day)``.  Snapshots outside of a day's folder
+    count as earlier than all days; their ``valid_from`` is NULL.
+    """
+    return _read_table(spark, table_root, HISTORY_SCHEMA).where("starts").select(
+        *KEY, F.col("scrape_day").alias("valid_from"), "valid_to", "message_date", "message_text", "views", "forwards", "has_media"
+    )
 
 
 def view_growth_across_snapshots(files: DataFrame) -> DataFrame:
@@ -361,6 +432,13 @@ def run_merge_latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_posts_table(spark, root)
 
 
+def run_post_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the history table from all lake files and return it."""
+    root = new_work_dir(spark, "post-history")
+    merge_into_history(read_table(spark, tables_dir, LAKE_FILES), root)
+    return read_history(spark, root)
+
+
 def run_view_growth_across_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_growth_across_snapshots(read_table(spark, tables_dir, LAKE_FILES))
 

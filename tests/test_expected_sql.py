@@ -8,7 +8,7 @@ import os
 import pytest
 
 from tests.helpers import assert_same, duck
-from postmart.plans import approx, daily, detections, loads, marts, media, posts, quality, refresh, reports, scrape, snapshots, staging
+from postmart.plans import approx, daily, detections, loads, marts, media, posts, quality, refresh, reports, scrape, snapshots, staging, trends
 from postmart.sinks import files, landing
 from postmart.streaming import aggregates
 
@@ -38,6 +38,8 @@ PAIRS = [
     (snapshots.run_dedupe_latest_snapshot, snapshots.DEDUPE_LATEST_SNAPSHOT_SQL),
     (snapshots.run_duplicate_load_report, snapshots.DUPLICATE_LOAD_REPORT_SQL),
     (snapshots.run_merge_latest_posts, snapshots.MERGE_LATEST_POSTS_SQL),
+    (snapshots.run_post_history, snapshots.POST_HISTORY_SQL),
+    (trends.run_trending_words, trends.TRENDING_WORDS_SQL),
     (snapshots.run_view_growth_across_snapshots, snapshots.VIEW_GROWTH_ACROSS_SNAPSHOTS_SQL),
     (snapshots.run_post_first_seen_latency, snapshots.POST_FIRST_SEEN_LATENCY_SQL),
     (snapshots.run_post_engagement_decay, snapshots.POST_ENGAGEMENT_DECAY_SQL),

@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from postmart.plans.scrape import pulled_files, scrape_to_current_posts
-from postmart.plans.snapshots import merge_into_posts_table, read_posts_table
+from postmart.plans.snapshots import merge_into_history, merge_into_posts_table, read_history, read_posts_table
 from postmart.sinks.claims import last_claim
 from postmart.tables import FILE_ROW_SCHEMA
 
@@ -56,3 +56,18 @@ def test_a_small_batch_rewrites_few_parts(spark, tmp_path):
     assert len(before) > 80 and sum(before[part] != after[part] for part in before) == 1
     rows = read_posts_table(spark, root)
     assert rows.count() == 401 and rows.where("views = 9").count() == 2
+
+
+def test_history_is_the_same_in_any_order_of_batches(spark, tmp_path):
+    files = [
+        _file("2026-05-01", "a", (1, 5), (2, 1)), _file("2026-05-02", "a", (1, 6), (1, 5)), _file("2026-05-03", "a", (1, 7), (2, 1)),
+        _file("2026-05-05", "a", (1, 5)),
+    ]
+    days = [dt.date(2026, 5, n) for n in range(6)[1:]]
+    want = [("a", 1, days[0], days[2], 5), ("a", 1, days[2], days[4], 7), ("a", 1, days[4], None, 5), ("a", 2, days[0], None, 1)]
+    for name, batches in {"once": [files], "late": [files[3:], files[:1], files[2:], files[1:2], files[1:3]]}.items():
+        root = f"{tmp_path}/{name}"
+        for batch in batches:
+            merge_into_history(spark.createDataFrame(batch, FILE_ROW_SCHEMA), root)
+        rows = read_history(spark, root).collect()
+        assert sorted((r.channel_name, r.message_id, r.valid_from, r.valid_to, r.views) for r in rows) == want
