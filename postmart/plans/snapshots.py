@@ -370,15 +370,20 @@ def lake_snapshot_coverage(files: DataFrame) -> DataFrame:
     )
 
 
+def daily_captures(files: DataFrame) -> DataFrame:
+    """A post's date and views on each scrape day that captured both, from its last record of that day."""
+    recs = snapshot_records(files).where("views IS NOT NULL AND message_date IS NOT NULL AND scrape_day IS NOT NULL")
+    last = recs.groupBy(*KEY, "scrape_day").agg(F.max_by(F.struct("message_date", "views"), F.col("applied")).alias("last"))
+    return last.select(*KEY, "scrape_day", "last.message_date", "last.views")
+
+
 def post_engagement_decay(files: DataFrame) -> DataFrame:
     """Per channel and age of its posts in days, when captured: captures and their median views.
 
     A post counts once for each scrape day that captured it, with its last record of that day.
     """
-    recs = snapshot_records(files).where("views IS NOT NULL AND message_date IS NOT NULL AND scrape_day IS NOT NULL")
-    last = recs.groupBy(*KEY, "scrape_day").agg(F.max_by(F.struct("message_date", "views"), F.col("applied")).alias("last"))
-    captures = last.select(
-        "channel_name", F.datediff("scrape_day", F.to_date("last.message_date")).alias("age_days"), F.col("last.views").alias("views")
+    captures = daily_captures(files).select(
+        "channel_name", F.datediff("scrape_day", F.to_date("message_date")).alias("age_days"), "views"
     )
     medians = exact_medians(materialize(captures, "captures"), ["channel_name", "age_days"], "views")
     return medians.select("channel_name", "age_days", F.col("n").alias("posts"), F.col("median").alias("median_views"))
