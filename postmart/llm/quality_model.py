@@ -19,14 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm.tables import LABELS, id_remainder, read_documents, with_python
+from postmart.llm.tables import LABELS, id_remainder, read_documents, stored, with_python
 from postmart.llm.word_hashes import hash_windows, hash_words, slices, text_bytes
 from postmart.tables import read_table
 
-#: The model is fitted on at most about this many labelled documents of each label.
-DOCUMENTS_PER_LABEL = 5000
-#: Preference pairs drawn from them, each of a good and a bad one.
-PAIRS = 100_000
+#: While fitting, pairs are weighed by scores in steps of this width.
+STEP = 0.1
+#: The threshold is looked for between scores in steps of this width.
+FINE_STEP = 0.01
+#: Steps on each side of zero at most.
+OUTERMOST = 2000
 #: Documents that score below this are predicted to be bad.
 THRESHOLD = 0.3
 
@@ -94,64 +96,116 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw + math.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit_pairs(
-    good: np.ndarray, bad: np.ndarray, bad_share: float, pairs: int = PAIRS, seed: int = 7, penalty: float = 1e-3
-) -> QualityModel:
-    """Fit on preference pairs of one good and one bad document, by Newton's method."""
-    both = np.concatenate([good, bad])
-    if not len(good) or not len(bad):
-        width = len(FEATURES)
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -10.0 if len(good) or not len(bad) else 10.0)
-    centre, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
-    good, bad = (good - centre) / scale, (bad - centre) / scale
-    rng = np.random.default_rng(seed)
-    differences = good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]
-    weights = np.zeros(differences.shape[1])
-    for _ in range(25):
-        doubt = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        gradient = differences.T @ doubt / len(differences) - penalty * weights
-        curvature = (differences * (doubt * (1 - doubt))[:, None]).T @ differences / len(differences) + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    # Weighted as in the whole table, the cut leaves the share of bad documents below it.
-    scores = np.concatenate([good @ weights, bad @ weights])
-    mass = np.concatenate([np.full(len(good), (1 - bad_share) / len(good)), np.full(len(bad), bad_share / len(bad))])
-    order = np.argsort(scores)
-    at = min(int(np.searchsorted(np.cumsum(mass[order]), bad_share)), len(order) - 2)
-    # The middle of the widest step near the quantile, so that ties and gaps don't matter.
-    near = np.arange(max(at - len(order) // 50, 0), min(at + len(order) // 50, len(order) - 2) + 1)
-    gaps = scores[order][near + 1] - scores[order][near]
-    best = near[int(gaps.argmax())]
-    return QualityModel(centre, scale, weights, float(scores[order][best : best + 2].mean()))
-
-
-def fit(docs: DataFrame, labels: DataFrame, documents_per_label: int = DOCUMENTS_PER_LABEL, pairs: int = PAIRS) -> QualityModel:
-    """Learn from the texts of ``docs`` and their ``quality`` in ``labels`` (1 good, 0 bad).
-
-    Both are matched by ``doc_id``; other labels are left out.  A stable sample of about
-    ``documents_per_label`` ids of each label is used.  It is small enough to broadcast, so
-    the texts are not shuffled, and the driver gets one short row of features per document.
-    From them ``pairs`` preference pairs are drawn.
+def _steps(rows: DataFrame, model: QualityModel, products: bool) -> pd.DataFrame:
+    """Documents summed by their label and their raw score in steps; a bounded number of rows, whatever the input.
+
+    With ``products`` the steps are ``STEP`` wide and have the sums of the scaled features and of their products.
+    Otherwise they are ``FINE_STEP`` wide, over both labels, and have the lowest and highest score.
     """
-    known = labels.filter("quality IN (0, 1)").select("doc_id", "quality")
-    sizes = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
-    share = F.lit(1.0)
-    for quality, count in sizes.items():
-        share = F.when(F.col("quality") == quality, min(1.0, documents_per_label / count)).otherwise(share)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    chosen = docs.select("doc_id", "text").join(F.broadcast(known.filter(place < share)), "doc_id")
-
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = len(FEATURES)
+    pairs = np.triu_indices(width)
+    names = [f"s{at}" for at in range(width + len(pairs[0]))] if products else ["low", "high"]
+    step = STEP if products else FINE_STEP
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                found = pa.array(text_features(part.column("text")).tolist(), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([part.column("quality").cast(pa.int32()), found], names=["quality", "features"])
+            if not len(batch):
+                continue
+            features = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            scaled = (features - model.centre) / model.scale
+            score = scaled @ model.weights
+            quality = batch.column("quality").to_numpy(zero_copy_only=False).astype(np.int64) if products else np.zeros(len(score), np.int64)
+            # Scores beyond the outermost steps are summed there.
+            place = np.clip(np.floor(score / step), -OUTERMOST, OUTERMOST).astype(np.int64) * 2 + quality
+            order = np.argsort(place, kind="stable")
+            found, first, count = np.unique(place[order], return_index=True, return_counts=True)
+            if products:
+                values = np.hstack([scaled, scaled[:, pairs[0]] * scaled[:, pairs[1]]])[order]
+                sums = list(np.add.reduceat(values, first).T)
+            else:
+                sums = [np.minimum.reduceat(score[order], first), np.maximum.reduceat(score[order], first)]
+            columns = [found % 2, found // 2, count.astype(np.int64), *sums]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=["quality", "step", "n", *names])
+
+    schema = ", ".join(["quality long", "step long", "n long", *(f"{name} double" for name in names)])
+    merged = [F.sum(name).alias(name) for name in names] if products else [F.min("low").alias("low"), F.max("high").alias("high")]
+    parts = with_python(rows).mapInArrow(summed, schema)
+    return parts.groupBy("quality", "step").agg(F.sum("n").alias("n"), *merged).toPandas().sort_values(["step", "quality"])
+
+
+def _square(sums: np.ndarray) -> np.ndarray:
+    """The symmetric matrix whose upper half is given."""
+    out = np.zeros((len(FEATURES), len(FEATURES)))
+    out[np.triu_indices(len(FEATURES))] = sums
+    return out + np.triu(out, 1).T
+
+
+def _newton_step(steps: pd.DataFrame, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The change of the weights that all pairs of a good and a bad document ask for.
+
+    Documents of one step share its mean score when pairs are weighed, so every pair counts without being listed.
+    """
+    width = len(FEATURES)
+    good, bad = (steps[steps["quality"] == q].drop(columns=["quality", "step"]).to_numpy(float) for q in (1, 0))
+    (n, x, xx), (m, y, yy) = ((part[:, 0], part[:, 1 : width + 1], part[:, width + 1 :]) for part in (good, bad))
+    doubt = 1 / (1 + np.exp(np.clip((x @ weights / n)[:, None] - (y @ weights / m), -30, 30)))
+    total = n.sum() * m.sum()
+    gradient = ((doubt @ m) @ x - (n @ doubt) @ y) / total - penalty * weights
+    slope = doubt * (1 - doubt)
+    crossed = x.T @ slope @ y
+    curvature = (_square((slope @ m) @ xx + (n @ slope) @ yy) - crossed - crossed.T) / total
+    return np.linalg.solve(curvature + penalty * np.eye(width), gradient)
+
+
+def _cut(steps: pd.DataFrame, bad: int) -> float:
+    """The middle of the widest gap near the quantile that leaves ``bad`` documents below, so that ties don't matter."""
+    low, high, through = steps["low"].to_numpy(), steps["high"].to_numpy(), steps["n"].cumsum().to_numpy()
+    if len(steps) == 1:
+        return float(low[0] + high[0]) / 2
+    away = np.abs(through[:-1] - bad)
+    near = np.flatnonzero(away <= max(through[-1] // 50, away.min()))
+    best = near[(low[1:] - high[:-1])[near].argmax()]
+    return float(high[best] + low[best + 1]) / 2
+
+
+def fit(docs: DataFrame, labels: DataFrame, penalty: float = 1e-3) -> QualityModel:
+    """Learn from all texts of ``docs`` that have a ``quality`` in ``labels`` (1 good, 0 bad), by Newton's method.
+
+    Both are matched by ``doc_id``; other labels are left out.  Each text is reduced to one short row of
+    features first, so texts are not shuffled.  All pairs of a good and a bad document count, and the
+    threshold is placed among the scores of all of them.  The driver gets sums by steps of the score only.
+    """
+    known = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    described = with_python(docs).select("doc_id", _features(F.col("text")).alias("features"))
+    rows = stored(described.join(known, "doc_id").select("quality", "features"), "quality-features")
+    width = len(FEATURES)
+    model = QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    whole = _steps(rows, model, products=True).groupby("quality").sum()
+    counts = whole["n"].to_dict() if len(whole) else {}
+    if len(counts) < 2:
+        model.cut = 10.0 if 0 in counts else -10.0
+        return model
+    sums = whole.drop(columns="step").sum().to_numpy(float) / sum(counts.values())
+    model.centre = sums[1 : width + 1]
+    spread = np.diag(_square(sums[width + 1 :])) - model.centre**2
+    model.scale = np.sqrt(np.maximum(spread, 0)) + 1e-3
+    for _ in range(25):
+        change = _newton_step(_steps(rows, model, products=True), model.weights, penalty)
+        model.weights = model.weights + change
+        if np.abs(change).max() < 1e-3 * max(1.0, np.abs(model.weights).max()):
+            break
+    model.cut = _cut(_steps(rows, model, products=False), counts[0])
+    return model
+
+
+def _features(text: Column) -> Column:
+    @F.pandas_udf("array<double>")
+    def describe(texts: pd.Series) -> pd.Series:
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+        found = [row for part in slices(batch) for row in text_features(part.column("text"))]
+        return pd.Series(found, dtype=object)
 
-    sample = with_python(chosen).mapInArrow(features, "quality int, features array<double>").toPandas()
-    rows = {q: np.array(sample.loc[sample["quality"] == q, "features"].tolist()).reshape(-1, len(FEATURES)) for q in (0, 1)}
-    return fit_pairs(rows[1], rows[0], sizes.get(0, 0) / max(sum(sizes.values()), 1), pairs)
+    return describe(text)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
