@@ -1,6 +1,7 @@
 """The substring-key link, the exact path link, sequence ids and channel keys."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from postmart.operators.keys import with_sequence_id
 from postmart.operators.replicate import replicate_rows
 from postmart.plans import detections, marts
+from postmart.sinks.tables import write_version_table
 
 FACT_SCHEMA = "message_key bigint"
 DET_SCHEMA = "detection_id bigint, image_path string, object_class string, confidence double, box_coordinates string"
@@ -60,6 +62,20 @@ def test_enrichment_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 
+def test_written_link_grows_with_its_pairs_not_with_repeated_facts(spark, tmp_path):
+    boxes = spark.range(20_000).select(
+        F.col("id").alias("detection_id"), F.lit("a/7.jpg").alias("image_path"), F.lit("cup").alias("object_class"),
+        F.rand(1).alias("confidence"), F.sha2(F.col("id").cast("string"), 256).alias("box_coordinates"),
+    )
+    sizes = []
+    for copies in (20, 200):
+        facts = spark.range(copies).select(F.lit(7).cast("long").alias("message_key"))
+        path = write_version_table(marts.fct_image_enrichment(boxes, facts), str(tmp_path), str(copies), "link")
+        assert spark.read.parquet(path).count() == 20_000 * copies
+        sizes.append(sum(file.stat().st_size for file in Path(path).glob("*.parquet")))
+    assert sizes[1] < 1.5 * sizes[0]
+
+
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_replicate_rows(spark, parts):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2500), ("d", 3)], "k string, n long").repartition(parts)
