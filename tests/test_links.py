@@ -76,6 +76,36 @@ def test_written_link_grows_with_its_pairs_not_with_repeated_facts(spark, tmp_pa
     assert sizes[1] < 1.5 * sizes[0]
 
 
+def _shuffled_bytes(df):
+    """Runs the query and sums the data that its exchanges wrote."""
+    df.collect()
+
+    def walk(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return walk(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(walk(node.children().apply(i)) for i in range(node.children().size()))
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
+def test_boxes_are_shuffled_once_however_many_keys_their_paths_hold(spark):
+    sizes = []
+    for digits in ("1", "123456789"):  # one key, and 45 of them
+        boxes = spark.range(2_000).select(
+            F.col("id").alias("detection_id"), F.lit(f"a/{digits}.jpg").alias("image_path"), F.lit("cup").alias("object_class"),
+            F.lit(0.5).alias("confidence"), F.sha2(F.col("id").cast("string"), 512).alias("box_coordinates"),
+        )
+        found = sorted({int(digits[i:j]) for i in range(len(digits)) for j in range(i + 1, len(digits) + 1)})
+        link = marts.fct_image_enrichment(boxes, spark.createDataFrame([(key,) for key in found], FACT_SCHEMA))
+        assert link.count() == 2_000 * len(found)
+        sizes.append(_shuffled_bytes(link))
+    assert 0 < sizes[1] < 10 * sizes[0]
+
+
 @pytest.mark.parametrize("parts", [1, 3, 8])
 def test_replicate_rows(spark, parts):
     df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 2500), ("d", 3)], "k string, n long").repartition(parts)
