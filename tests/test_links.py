@@ -76,6 +76,18 @@ def test_written_link_grows_with_its_pairs_not_with_repeated_facts(spark, tmp_pa
     assert sizes[1] < 1.5 * sizes[0]
 
 
+def test_long_runs_of_the_written_link_take_hardly_any_space(spark, tmp_path):
+    boxes = spark.createDataFrame([(i, "a/7.jpg", "cup", 0.5, f"[{i}, 0, 9, 9]") for i in range(20)], DET_SCHEMA)
+    sizes = []
+    for copies in (1_000, 200_000):
+        facts = spark.range(copies).select(F.lit(7).cast("long").alias("message_key"))
+        link = marts.fct_image_enrichment(boxes, facts).coalesce(1)
+        path = write_version_table(link, str(tmp_path), str(copies), "link")
+        assert spark.read.parquet(path).count() == 20 * copies
+        sizes.append(sum(file.stat().st_size for file in Path(path).glob("*.parquet")))
+    assert sizes[1] < 5 * sizes[0]
+
+
 def _shuffled_bytes(df):
     """Runs the query and sums the data that its exchanges wrote."""
     df.collect()
